@@ -188,11 +188,15 @@ def kpi_country_by_seller(orders: DataFrame, sellers: DataFrame, run_date: dt.da
 
 
 def kpi_monthly(orders: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    """Orders, customers and revenue per calendar month of order date."""
+    """Orders, customers and revenue per calendar month of order date.
+
+    Silver orders hold one row per ``order_id``, so counting rows counts
+    distinct orders without a second distinct aggregation.
+    """
     out = (
         orders.groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month"))
         .agg(
-            F.countDistinct("order_id").alias("n_orders"),
+            F.count(F.lit(1)).alias("n_orders"),
             F.countDistinct("customer_id").alias("n_customers"),
             money(F.sum("total_amount")).alias("total_revenue"),
         )

@@ -70,8 +70,25 @@ def silver(spark: SparkSession, landing_dir: str) -> Silver:
     return _SILVER_CACHE[key]
 
 
+_PROFILE_CACHE: dict[tuple[str, str], DataFrame] = {}
+
+
+def profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The customer profile over all drops, persisted once per session and landing folder."""
+    from orderlake.operators.customers import customer_profile
+
+    key = (spark.sparkContext.applicationId, landing_dir)
+    if key not in _PROFILE_CACHE:
+        s = silver(spark, landing_dir)
+        _PROFILE_CACHE[key] = customer_profile(s.customers, s.orders, s.sellers).persist(StorageLevel.MEMORY_AND_DISK)
+    return _PROFILE_CACHE[key]
+
+
 def release_silver(spark: SparkSession, landing_dir: str) -> None:
     """Unpersist the cached Silver of ``landing_dir``."""
+    prof = _PROFILE_CACHE.pop((spark.sparkContext.applicationId, landing_dir), None)
+    if prof is not None:
+        prof.unpersist()
     found = _SILVER_CACHE.pop((spark.sparkContext.applicationId, landing_dir), None)
     if found:
         for df in (found.orders, found.sellers, found.products, found.customers):

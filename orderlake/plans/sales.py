@@ -93,8 +93,10 @@ drop_base AS (
   FROM seller_sales WINDOW w AS (PARTITION BY seller_id ORDER BY order_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
 drops AS (
   SELECT seller_id, order_date, 'seller_daily_revenue' AS metric, revenue AS value,
-         CASE WHEN wn > 0 THEN CAST(round(wsum / wn, 2) AS DECIMAL(18,2)) END AS expected_value,
-         CASE WHEN wn > 0 THEN CAST(round(wsum * 7 / (wn * 10), 2) AS DECIMAL(18,2)) END AS threshold,
+         CASE WHEN wn > 0 THEN CAST((CAST(wsum * 100 AS HUGEINT) * 2 + wn) // (wn * 2) AS DECIMAL(18,2)) / 100
+           END AS expected_value,
+         CASE WHEN wn > 0 THEN CAST((CAST(wsum * 100 AS HUGEINT) * 14 + wn * 10) // (wn * 20) AS DECIMAL(18,2)) / 100
+           END AS threshold,
          coalesce(wn > 0 AND revenue * wn * 10 < wsum * 7, false) AS is_anomaly
   FROM drop_base)"""
 )
