@@ -1 +1,196 @@
-"""placeholder"""
+"""Gold jobs: the scheduled customer analytics run, the daily sales run, the
+model tables and the dashboard's reads of them.
+
+Gold tables keyed by run date are written with ``write_by_run_date``: only
+the run dates present in the new rows are replaced, older runs are kept and
+an empty frame changes nothing. Tables reloaded by order date use static
+partition overwrite, so an empty reload clears the date.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.operators import customers as cust_ops
+from orderlake.operators import sales as sales_ops
+from orderlake.operators import stats as stat_ops
+from orderlake.plans import models as model_plans
+from orderlake.plans.common import profile, run_stamp, scratch_lake, silver
+from orderlake.sources import lake
+
+SUMMARY_SCHEMA = "table_name string, n_rows bigint"
+
+
+def write_by_run_date(df: DataFrame, path: str, run_date_col: str = "run_date", replace_all: bool = False) -> None:
+    """Replace the run dates present in ``df`` and keep the others; ``replace_all`` replaces the table."""
+    if replace_all or run_date_col not in df.columns:
+        lake.replace_table(df, path)
+        return
+    lake.overwrite_partitions(df, path, run_date_col)
+
+
+def _summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    parts = [spark.read.parquet(p).select(F.lit(name).alias("table_name")) for name, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def customer_analytics_job(
+    spark: SparkSession,
+    landing_dir: str,
+    run_date: dt.date | str | None = None,
+    run_ts: dt.datetime | str | None = None,
+    lake_path: str | None = None,
+) -> DataFrame:
+    """Profile, country and monthly KPIs, customer outliers, exploration tables and both models, written by run date.
+
+    Returns the row count of every table written, read back from the lake.
+    """
+    stamp_date, stamp_ts = run_stamp(spark, landing_dir)
+    run_date = str(run_date or stamp_date)
+    run_ts = run_ts or stamp_ts
+    lake_path = lake_path or scratch_lake(spark, "gold")
+    s = silver(spark, landing_dir)
+    prof = profile(spark, landing_dir)
+    paths = {name: f"{lake_path}/{name}" for name in (
+        "kpi_country", "kpi_monthly", "customer_anomalies", "top_countries", "histogram", "log_histogram",
+        "correlation", "model_coefficients", "model_metrics",
+    )}
+    write_by_run_date(cust_ops.kpi_country_by_seller(s.orders, s.sellers, run_date), paths["kpi_country"])
+    write_by_run_date(cust_ops.kpi_monthly(s.orders, run_date), paths["kpi_monthly"])
+    write_by_run_date(cust_ops.customer_anomalies(prof, run_ts), paths["customer_anomalies"], replace_all=True)
+    lake.replace_table(cust_ops.top_countries(prof), paths["top_countries"])
+    lake.replace_table(stat_ops.histogram(prof), paths["histogram"])
+    lake.replace_table(stat_ops.log_histogram(prof), paths["log_histogram"])
+    corr = stat_ops.correlation_matrix(prof)
+    lake.replace_table(corr, paths["correlation"])
+    stat_ops.write_single_csv(stat_ops.correlation_wide(corr), f"{lake_path}/correlation_csv")
+    write_by_run_date(model_plans.model_coefficient_table(spark, landing_dir, run_date), paths["model_coefficients"])
+    write_by_run_date(model_plans.model_metric_table(spark, landing_dir, run_date), paths["model_metrics"])
+    return _summary(spark, paths)
+
+
+def daily_sales_job(spark: SparkSession, landing_dir: str, day: dt.date | str | None = None, lake_path: str | None = None) -> DataFrame:
+    """Revenue, seller ranking, category sales, revenue-drop flags and the regression for order date ``day``.
+
+    ``day`` defaults to the latest order date. Each table's ``day`` partition
+    is reloaded; the revenue-drop baselines use the whole history before the
+    date filter. Returns the row count of every table written.
+    """
+    s = silver(spark, landing_dir)
+    day = str(day or s.orders.agg(F.max("order_date")).first()[0])
+    lake_path = lake_path or scratch_lake(spark, "daily-sales")
+    on_day = F.col("order_date") == F.lit(day).cast("date")
+    sales = sales_ops.seller_daily_sales(s.orders)
+    tables = {
+        "revenue_analysis": (sales_ops.daily_revenue(s.orders, day), "order_date"),
+        "seller_analysis": (sales_ops.seller_daily_rank(sales.where(on_day), s.sellers), "order_date"),
+        "category_analysis": (sales_ops.category_daily_sales(s.orders.where(on_day), s.products), "order_date"),
+        "anomaly_results": (sales_ops.revenue_drop_anomalies(sales).where(on_day), "order_date"),
+        "regression_results": (stat_ops.simple_regression(s.orders, day), "analysis_date"),
+    }
+    paths = {}
+    for name, (df, col) in tables.items():
+        paths[name] = f"{lake_path}/{name}"
+        lake.reload_dates(spark, df, paths[name], col, [day])
+    return _summary(spark, paths)
+
+
+def model_results(spark: SparkSession, landing_dir: str, run_date: dt.date | str | None = None, lake_path: str | None = None) -> DataFrame:
+    """Write both models' coefficients and metrics for the run date; return the coefficient table read back."""
+    run_date = str(run_date or run_stamp(spark, landing_dir)[0])
+    lake_path = lake_path or scratch_lake(spark, "models")
+    write_by_run_date(model_plans.model_coefficient_table(spark, landing_dir, run_date), f"{lake_path}/model_coefficients")
+    write_by_run_date(model_plans.model_metric_table(spark, landing_dir, run_date), f"{lake_path}/model_metrics")
+    return spark.read.parquet(f"{lake_path}/model_coefficients").where(F.col("run_date") == F.lit(run_date).cast("date")).select(
+        "model_name", "term", "estimate", "std_error", "statistic", "p_value", "run_date"
+    )
+
+
+def latest_run(df: DataFrame, run_date_col: str = "run_date") -> DataFrame:
+    """Rows of the table's greatest run date (taken over the whole table)."""
+    latest = df.agg(F.max(run_date_col).alias(run_date_col))
+    return df.join(F.broadcast(latest), run_date_col, "left_semi")
+
+
+# Headline metrics of the model dashboard and the decimals they are shown with.
+HEADLINE_METRICS = {"auc": 3, "r_squared": 3, "rmse": 2}
+
+
+def metric_lookup(metrics: DataFrame, names: dict[str, int] | None = None) -> DataFrame:
+    """First case-insensitive match of each headline metric in the latest run, rounded; absent gives NULL."""
+    names = names or HEADLINE_METRICS
+    latest = latest_run(metrics)
+    found = latest.groupBy(F.lower("metric_name").alias("metric")).agg(
+        F.min_by("metric_value", "model_name").alias("metric_value"), F.min("model_name").alias("model_name")
+    )
+    spark = metrics.sparkSession
+    wanted = spark.createDataFrame([(k,) for k in names], "metric string")
+    joined = wanted.join(F.broadcast(found), "metric", "left")
+    rounded = None
+    for metric, places in names.items():
+        value = F.round("metric_value", places)
+        cond = F.col("metric") == F.lit(metric)
+        rounded = F.when(cond, value) if rounded is None else rounded.when(cond, value)
+    return joined.select("metric", "model_name", "metric_value", rounded.alias("display_value"))
+
+
+def latest_model_metrics(spark: SparkSession, landing_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Write the model tables for two run dates, then look up the headline metrics of the latest run."""
+    lake_path = lake_path or scratch_lake(spark, "model-metrics")
+    last = run_stamp(spark, landing_dir)[0]
+    earlier = last - dt.timedelta(days=1)
+    model_results(spark, landing_dir, earlier, lake_path)
+    model_results(spark, landing_dir, last, lake_path)
+    return metric_lookup(spark.read.parquet(f"{lake_path}/model_metrics"))
+
+
+def gold_history_write(spark: SparkSession, landing_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Write the monthly KPIs for two run dates, rewrite the first, then write an empty frame; return the table.
+
+    Both run dates remain, each with its own rows.
+    """
+    lake_path = lake_path or scratch_lake(spark, "history")
+    path = f"{lake_path}/kpi_monthly"
+    orders = silver(spark, landing_dir).orders
+    last = run_stamp(spark, landing_dir)[0]
+    first = last - dt.timedelta(days=1)
+    write_by_run_date(cust_ops.kpi_monthly(orders, first), path)
+    write_by_run_date(cust_ops.kpi_monthly(orders, last), path)
+    write_by_run_date(cust_ops.kpi_monthly(orders, first), path)
+    write_by_run_date(cust_ops.kpi_monthly(orders, first).limit(0), path)
+    return spark.read.parquet(path).select("year_month", "n_orders", "n_customers", "total_revenue", "run_date")
+
+
+def gold_report_reads(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
+    """The five sorted dashboard reads of the Gold customer tables."""
+
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{gold_path}/{name}")
+
+    return {
+        "countries": read("kpi_country").orderBy(F.desc("total_revenue"), "country"),
+        "months": read("kpi_monthly")
+        .withColumn("month_start", F.to_date(F.concat("year_month", F.lit("-01"))))
+        .orderBy("year_month"),
+        "anomalies": read("customer_anomalies").orderBy(F.desc("detected_at"), "customer_id", "anomaly_type"),
+        "coefficients": read("model_coefficients").orderBy(F.desc("run_date"), "model_name", "term"),
+        "metrics": read("model_metrics").orderBy(F.desc("run_date"), "model_name", "metric_name"),
+    }
+
+
+def gold_reports(spark: SparkSession, landing_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Run the customer analytics job, then the five dashboard reads; returns rows per read."""
+    lake_path = lake_path or scratch_lake(spark, "gold-reports")
+    customer_analytics_job(spark, landing_dir, lake_path=lake_path)
+    reads = gold_report_reads(spark, lake_path)
+    parts = [df.select(F.lit(name).alias("report")) for name, df in reads.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("report").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -117,6 +117,15 @@ def revenue_drop_count(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.revenue_drop_count(revenue_drop_anomalies(spark, landing_dir))
 
 
+REVENUE_DROP_WITHOUT_ID_SQL = with_silver(
+    """
+SELECT seller_id, order_date, metric, value, expected_value, threshold,
+       CASE WHEN is_anomaly THEN 'Revenue drop' ELSE 'Normal' END AS anomaly_type, is_anomaly
+FROM drops
+""",
+    DROP_CTE,
+)
+
 REVENUE_DROP_COUNT_SQL = with_silver(
     "SELECT order_date, count(*) FILTER (WHERE is_anomaly) AS n_anomalies FROM drops GROUP BY order_date", DROP_CTE
 )
