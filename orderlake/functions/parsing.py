@@ -18,6 +18,10 @@ WHITESPACE = " \t\r\n"
 # without a leading zero.
 DATE_PATTERN = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
 
+# Date text as accepted by `parse_date_text`: the date, then optionally a 'T'
+# or a space and anything (DOTALL, and \z so a trailing line break is not skipped).
+DATE_TEXT_PATTERN = r"(?s)^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}([T ].*)?\z"
+
 # A plain decimal number with a dot separator, optionally signed.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -41,14 +45,13 @@ def parse_date_text(c: Column | str) -> Column:
     """Parse the text before any 'T' or space as year-month-day.
 
     '-' or '/' separate the parts and leading zeros are optional; impossible
-    dates such as 2025-02-30 and anything else give NULL.
+    dates such as 2025-02-30 and anything else give NULL. A pattern check
+    admits only that shape (with any suffix starting at a 'T' or space);
+    Spark's date cast, which reads ``yyyy-[m]m-[d]d`` and ignores such a
+    suffix, then does the calendar check without a per-row formatter.
     """
-    head = F.split(_col(c), "[T ]", 2).getItem(0)
-    year = F.regexp_extract(head, DATE_PATTERN, 1)
-    month = F.regexp_extract(head, DATE_PATTERN, 2)
-    day = F.regexp_extract(head, DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(head.rlike(DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    c = _col(c)
+    return F.when(c.rlike(DATE_TEXT_PATTERN), F.translate(c, "/", "-").try_cast("date"))
 
 
 def parse_number_text(c: Column | str) -> Column:

@@ -63,10 +63,19 @@ def latest_first() -> Column:
     return F.struct(F.col("drop_date"), (-F.col("landing_seq")).alias("neg_seq"))
 
 
-def pick_latest(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per ``key``: the record of the latest drop, earliest landed within it."""
+def pick_latest(df: DataFrame, key: str, columns: list[str], eligible: Column | None = None) -> DataFrame:
+    """One row per ``key``: the record of the latest drop, earliest landed within it.
+
+    With ``eligible`` only rows where it holds can win (``max_by`` skips a NULL
+    ordering), and keys without an eligible row are dropped. Filtering inside
+    the aggregate instead of before it lets Spark evaluate the typed columns
+    once per row.
+    """
     keep = [c for c in columns if c != key]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*keep), latest_first()).alias("_w"))
+    order = latest_first() if eligible is None else F.when(eligible, latest_first())
+    picked = df.groupBy(key).agg(F.max_by(F.struct(*keep), order).alias("_w"))
+    if eligible is not None:
+        picked = picked.where(F.col("_w").isNotNull())
     return picked.select(key, *[F.col("_w")[c].alias(c) for c in keep])
 
 
@@ -227,9 +236,15 @@ def enforce_keys(orders: DataFrame, sellers: DataFrame, products: DataFrame, cus
     )
 
 
+def winning_valid_orders(order_records: DataFrame) -> DataFrame:
+    """Per order the winning valid record, typing each landed record once."""
+    typed = typed_orders(order_records)
+    return pick_latest(typed, "order_id", ORDER_COLUMNS + ["landing_seq", "drop_date"], F.col("reason").isNull())
+
+
 def clean_orders(
     order_records: DataFrame, sellers: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Silver orders over all drops: valid, latest delivery wins, keys enforced."""
-    winners = winning_orders(valid_orders(order_records))
+    winners = winning_valid_orders(order_records)
     return enforce_keys(winners, sellers, products, customers).select(*ORDER_COLUMNS)

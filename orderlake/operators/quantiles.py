@@ -49,6 +49,17 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int, max_s
     """Values at 0-based ``ranks`` of the non-NULL ``column`` (n of them), exactly."""
     x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     wanted = sorted(set(ranks))
+    if n <= max_slice:
+        # Few enough values: the distinct values and their counts are the bracket.
+        rows = sorted(x.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect(), key=lambda r: r.x)
+        found, start = {}, 0
+        for r in rows:
+            end = start + r.c
+            for k in wanted:
+                if start <= k < end:
+                    found[k] = r.x
+            start = end
+        return found
     for accuracy in _ACCURACIES:
         margin = 4.0 / accuracy + 1.0 / max(n, 1)
         probs = []

@@ -107,3 +107,16 @@ def scratch_lake(spark: SparkSession, label: str) -> str:
     """A new lake folder under the session's shared checkpoint folder."""
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/orderlake-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reset_session_caches(spark: SparkSession) -> None:
+    """Drop every persisted Silver, profile and model run of this session."""
+    from orderlake.plans import models
+
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SILVER_CACHE if k[0] == app]:
+        release_silver(spark, key[1])
+    for key in [k for k in models._RUNS if k[0] == app]:
+        run = models._RUNS.pop(key)
+        for df in (run.split, run.scored, run.linear.rows):
+            df.unpersist()
