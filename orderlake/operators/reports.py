@@ -18,6 +18,22 @@ from orderlake.functions.parsing import money, status_group
 OTHER_CATEGORY = "Autres"
 
 
+def coerce_transactions(tx: DataFrame) -> DataFrame:
+    """Type a transaction table delivered as text: rows whose date does not parse are
+    dropped; an unparsable amount or quantity becomes 0."""
+    from orderlake.functions.parsing import parse_date_text, parse_number_text
+
+    return (
+        tx.withColumn("invoice_date", parse_date_text(F.col("invoice_date").cast("string")))
+        .where(F.col("invoice_date").isNotNull())
+        .withColumn(
+            "transaction_amount",
+            F.coalesce(money(parse_number_text(F.col("transaction_amount").cast("string")), 12), F.lit(0).cast("decimal(12,2)")),
+        )
+        .withColumn("quantity", F.coalesce(parse_number_text(F.col("quantity").cast("string")).try_cast("int"), F.lit(0)))
+    )
+
+
 def filter_transactions(
     tx: DataFrame,
     start: dt.date | str | None = None,

@@ -214,12 +214,21 @@ def run_daily_ingest(spark: SparkSession, bronze_path: str, lake_path: str, day:
     lake.replace_table(customers, f"{lake_path}/customers")
     counts = {
         "orders_read": orders_in.count(),
+        "orders_cleaned": guards["n_valid"],
         "orders_loaded": kept.count(),
         **guards,
         "sellers_loaded": sellers.count(),
         "products_loaded": products.count(),
         "customers_loaded": customers.count(),
+        "sellers_read": bronze.unpack(history, "sellers").count(),
+        "products_read": bronze.unpack(history, "products").count(),
+        "customers_read": bronze.unpack(history, "customers").count(),
     }
+    audit = spark.createDataFrame(
+        [(name.split("_")[0], name.split("_")[1], int(v), dt.date.fromisoformat(day)) for name, v in counts.items() if "_" in name and name.split("_")[0] in ("orders", "sellers", "products", "customers")],
+        "entity string, stage string, n_rows long, drop_date date",
+    )
+    lake.overwrite_partitions(audit, f"{lake_path}/audit", "drop_date")
     return counts
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderlake.operators import cleaning
-from orderlake.plans.common import silver
+from orderlake.plans.common import scratch_lake, silver
 from orderlake.plans.sql_text import with_silver
 from orderlake.sources import landing
 
@@ -168,37 +168,42 @@ def order_dispositions(spark: SparkSession, landing_dir: str) -> DataFrame:
     records = landing.order_records(spark, landing_dir)
     typed = cleaning.typed_orders(records).select("landing_seq", "reason", "order_date")
     base = records.join(typed, "landing_seq")
-    w = Window.partitionBy("order_id")
+    # Only valid records compete for their order; invalid ones (NULL ids among
+    # them) skip the window, so no NULL-key group collects them in one task.
     rank_key = cleaning.latest_first()
-    valid = F.col("reason").isNull()
-    with_winner = base.withColumn(
-        "_best", F.max(F.when(valid, rank_key)).over(w)
-    ).withColumn("_is_winner", valid & (rank_key == F.col("_best")))
-    flagged = cleaning.with_key_flags(with_winner, s.sellers, s.products, s.customers)
+    valid = base.where(F.col("reason").isNull())
+    invalid = base.where(F.col("reason").isNotNull())
+    w = Window.partitionBy("order_id")
+    ranked = valid.withColumn("_best", F.max(rank_key).over(w)).withColumn("_is_winner", rank_key == F.col("_best"))
+    flagged = cleaning.with_key_flags(ranked, s.sellers, s.products, s.customers)
     reason = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(~F.col("_is_winner"), F.lit("superseded"))
+        F.when(~F.col("_is_winner"), F.lit("superseded"))
         .when(~F.col("has_seller"), F.lit("unknown_seller"))
         .when(~F.col("has_product"), F.lit("unknown_product"))
         .when(~F.col("has_customer"), F.lit("unknown_customer"))
     )
-    return flagged.withColumn("reason", reason).drop("_best", "_is_winner", "has_seller", "has_product", "has_customer", "order_date")
-
-
-def rejected_orders_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every order record that is not a loaded Silver row, with its first rejection reason."""
-    return order_dispositions(spark, landing_dir).where(F.col("reason").isNotNull()).select(
-        "landing_seq", F.to_date("drop_date").alias("drop_date"), "order_id", "reason"
-    )
+    columns = records.columns + ["reason"]
+    decided = flagged.withColumn("reason", reason).select(*columns)
+    return decided.unionByName(invalid.select(*columns))
 
 
 def write_quarantine(spark: SparkSession, landing_dir: str, path: str) -> DataFrame:
-    """Write rejected records with all their landed fields, partitioned by drop date; return what was written."""
+    """Write rejected records with all their landed fields and reason, partitioned by drop date."""
     rejected = order_dispositions(spark, landing_dir).where(F.col("reason").isNotNull())
     rejected.repartition("drop_date").write.mode("overwrite").partitionBy("drop_date").parquet(path)
     return spark.read.parquet(path)
 
 
+def rejected_orders_quarantine(spark: SparkSession, landing_dir: str, path: str | None = None) -> DataFrame:
+    """Quarantine every order record that is not a loaded Silver row, with its first rejection reason.
+
+    The records are written with all their landed fields (to ``path``, by
+    default a new folder under the checkpoint folder) and read back.
+    """
+    written = write_quarantine(spark, landing_dir, path or scratch_lake(spark, "quarantine"))
+    return written.select("landing_seq", F.to_date("drop_date").alias("drop_date"), "order_id", "reason")
+
+
 REJECTED_ORDERS_QUARANTINE_SQL = with_silver(
     """
 SELECT t.landing_seq, CAST(t.drop_date AS DATE) AS drop_date, t.order_id,

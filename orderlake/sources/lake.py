@@ -80,5 +80,24 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
+def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Fit rows to a table schema: its column order and types, decimals rounded half up
+    to their scale, and missing columns filled from ``defaults`` (else NULL)."""
+    from pyspark.sql import types as T
+
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name)
+            if isinstance(field.dataType, T.DecimalType):
+                c = F.round(c, field.dataType.scale)
+            cols.append(c.cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def date_literal(d: dt.date | str):
     return F.lit(str(d)).cast("date")
