@@ -47,18 +47,41 @@ def build_silver(
     return Silver(orders, sellers, products, customers)
 
 
+def read_silver_lake(spark: SparkSession, lake_path: str) -> Silver | None:
+    """Silver as written by the ingest jobs under ``lake_path``, or None when absent.
+
+    Orders are partitioned by order date, so date filters of the reports
+    become partition filters of the scan.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        orders = spark.read.parquet(f"{lake_path}/orders").select(*cleaning.ORDER_COLUMNS)
+        sellers = spark.read.parquet(f"{lake_path}/sellers").select(*cleaning.SELLER_COLUMNS)
+        products = spark.read.parquet(f"{lake_path}/products").select(*cleaning.PRODUCT_COLUMNS)
+        customers = spark.read.parquet(f"{lake_path}/customers").select(*cleaning.CUSTOMER_COLUMNS)
+    except AnalysisException:
+        return None
+    return Silver(orders, sellers, products, customers)
+
+
 _SILVER_CACHE: dict[tuple[str, str], Silver] = {}
 
 
 def silver(spark: SparkSession, landing_dir: str) -> Silver:
-    """Silver over all drops, persisted once per session and landing folder.
+    """Silver for a folder: the written Silver tables when the folder is a Silver
+    lake, otherwise built from the landing feeds over all drops.
 
-    The reports below all start from Silver; persisting it (memory, then
-    disk) avoids re-running the deduplication shuffle for each of them. A
-    lost executor's blocks are recomputed from the lineage.
+    A build is persisted once per session and folder: the reports all start
+    from Silver, and persisting it (memory, then disk) avoids re-running the
+    deduplication shuffle for each. A lost executor's blocks are recomputed
+    from the lineage.
     """
     key = (spark.sparkContext.applicationId, landing_dir)
     if key not in _SILVER_CACHE:
+        written = read_silver_lake(spark, landing_dir)
+        if written is not None:
+            return written
         built = build_silver(spark, landing_dir)
         level = StorageLevel.MEMORY_AND_DISK
         _SILVER_CACHE[key] = Silver(

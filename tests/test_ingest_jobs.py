@@ -64,3 +64,22 @@ def test_daily_rerun_is_idempotent(spark, tmp_path):
     first = sorted(map(tuple, ingest.bronze_to_silver_daily(spark, folder, lake_path=lake).collect()))
     again = sorted(map(tuple, ingest.bronze_to_silver_daily(spark, folder, lake_path=lake).collect()))
     assert first == again
+
+
+def test_reports_read_a_written_silver_lake_with_partition_pruning(spark, tmp_path):
+    from orderlake.plans import sales
+
+    folder = data_dir("sf0.001")
+    lake = str(tmp_path / "lake")
+    ingest.silver_backfill(spark, folder, lake_path=lake)
+    from_lake = sorted(map(tuple, sales.daily_revenue(spark, lake).collect()))
+    from_landing = sorted(map(tuple, sales.daily_revenue(spark, folder).collect()))
+    assert from_lake == from_landing
+    day = from_lake[-1][0]
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        sales.daily_revenue(spark, lake, day).explain()
+    assert "PartitionFilters: [isnotnull(order_date" in buffer.getvalue()
