@@ -292,3 +292,27 @@ def top_countries(profile: DataFrame, n: int = 10) -> DataFrame:
     totals = profile.groupBy("country").agg(money(F.sum("total_spend")).alias("total_revenue"))
     ranked = totals.withColumn("_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))))
     return ranked.where(F.col("_rank") <= n).drop("_rank")
+
+
+def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers by first-order month (cohort) and months since it, counting those who ordered.
+
+    Every status counts as activity. One row per cohort and month offset with
+    at least one active customer; ``cohort_size`` is the cohort's customer
+    count and ``retention`` the active share. Each customer-month is reduced
+    to one row before the cohort join, so a busy customer adds no skew.
+    """
+    month = F.trunc("order_date", "month")
+    active = orders.select("customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    tagged = active.join(first, "customer_id")
+    offset = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = tagged.groupBy("cohort", offset.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.col("months_since").cast("int").alias("months_since"),
+        "active_customers",
+        "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -180,3 +180,22 @@ def approx_spend_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
 def approx_high_value_flag(spark: SparkSession, landing_dir: str) -> DataFrame:
     """High-value flag with a sketch median, for very large customer bases."""
     return ops.approx_high_value_flag(profile(spark, landing_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers active each month after their first order month, per cohort."""
+    return ops.monthly_cohort_retention(silver(spark, landing_dir).orders)
+
+
+MONTHLY_COHORT_RETENTION_SQL = with_silver(
+    """
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month,
+       CAST((year(a.month) - year(f.cohort)) * 12 + month(a.month) - month(f.cohort) AS INTEGER) AS months_since,
+       count(*) AS active_customers, s.cohort_size, count(*) / s.cohort_size AS retention
+FROM active a JOIN firsts f USING (customer_id) JOIN sizes s USING (cohort)
+GROUP BY 1, 2, s.cohort_size
+""",
+    """active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM silver_orders),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY 1)""",
+)
