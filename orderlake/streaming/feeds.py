@@ -5,8 +5,9 @@ keyed state in Spark's checkpointed state store:
 
 * ``order_winners``: per order, the valid record of the latest drop, earliest
   landed within it (a streaming ``max_by`` aggregation);
-* ``<dimension>``: per key, the latest qualifying record;
-* ``drop_firsts`` and ``<dimension>_since``: the inputs of the per-drop
+* ``<dimension>``: per key, the latest qualifying record and the first drop
+  in which the key qualified;
+* ``drop_firsts`` and each dimension's ``since``: the inputs of the per-drop
   ingest guards (first copy of each order within its drop, first drop in
   which each dimension key qualified).
 
@@ -119,9 +120,11 @@ def run_dimension_streams(spark: SparkSession, layout: StreamLayout, max_files:
     queries = []
     for name, (feed, key, qualify, columns) in specs.items():
         qualified = qualify(_feed_stream(spark, layout, feed, max_files))
-        queries.append(_start_upsert(_latest_struct(qualified, key, columns + ["landing_seq", "drop_date"]), layout, name, [key]))
-        since = qualified.groupBy(key).agg(F.min("drop_date").alias("since"))
-        queries.append(_start_upsert(since, layout, f"{name}_since", [key]))
+        keep = [c for c in columns + ["landing_seq", "drop_date"] if c != key]
+        state = qualified.groupBy(key).agg(
+            F.max_by(F.struct(*keep), cleaning.latest_first()).alias("_w"), F.min("drop_date").alias("since")
+        ).select(key, *[F.col("_w")[c].alias(c) for c in keep], "since")
+        queries.append(_start_upsert(state, layout, name, [key]))
     for q in queries:
         _run(q)
 
@@ -188,7 +191,7 @@ def guards_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Per-drop ingest guards from the streaming state (final once a drop has fully landed)."""
     firsts = _state(spark, layout, "drop_firsts", ["drop_date", "order_id", "order_date", "seller_id", "product_id", "customer_id"])
     since = {
-        k: _state(spark, layout, f"{n}_since", [k, "since"]).withColumnRenamed("since", f"{k}_since")
+        k: _state(spark, layout, n, [k, "since"]).withColumnRenamed("since", f"{k}_since")
         for n, k in (("sellers", "seller_id"), ("products", "product_id"), ("customers", "customer_id"))
     }
     joined = (
