@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from orderlake.operators import cleaning
 from orderlake.plans.common import scratch_lake, silver
@@ -168,13 +167,14 @@ def order_dispositions(spark: SparkSession, landing_dir: str) -> DataFrame:
     records = landing.order_records(spark, landing_dir)
     typed = cleaning.typed_orders(records).select("landing_seq", "reason", "order_date")
     base = records.join(typed, "landing_seq")
-    # Only valid records compete for their order; invalid ones (NULL ids among
-    # them) skip the window, so no NULL-key group collects them in one task.
-    rank_key = cleaning.latest_first()
+    # Winners come from the combining aggregate and are matched back by their
+    # unique landing_seq, so no order's copies (however many) meet in one task.
     valid = base.where(F.col("reason").isNull())
     invalid = base.where(F.col("reason").isNotNull())
-    w = Window.partitionBy("order_id")
-    ranked = valid.withColumn("_best", F.max(rank_key).over(w)).withColumn("_is_winner", rank_key == F.col("_best"))
+    winners = cleaning.pick_latest(valid, "order_id", ["order_id", "landing_seq", "drop_date"]).select(
+        "landing_seq", F.lit(True).alias("_is_winner")
+    )
+    ranked = valid.join(winners, "landing_seq", "left").fillna(False, subset=["_is_winner"])
     flagged = cleaning.with_key_flags(ranked, s.sellers, s.products, s.customers)
     reason = (
         F.when(~F.col("_is_winner"), F.lit("superseded"))
