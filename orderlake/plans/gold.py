@@ -19,6 +19,7 @@ from orderlake.operators import sales as sales_ops
 from orderlake.operators import stats as stat_ops
 from orderlake.plans import models as model_plans
 from orderlake.plans.common import profile, run_stamp, scratch_lake, silver
+from orderlake.plans.sql_text import with_silver
 from orderlake.sources import lake
 
 SUMMARY_SCHEMA = "table_name string, n_rows bigint"
@@ -167,6 +168,18 @@ def gold_history_write(spark: SparkSession, landing_dir: str, lake_path: str | N
     return spark.read.parquet(path).select("year_month", "n_orders", "n_customers", "total_revenue", "run_date")
 
 
+GOLD_HISTORY_WRITE_SQL = with_silver(
+    """
+SELECT strftime(order_date, '%Y-%m') AS year_month, count(*) AS n_orders, count(DISTINCT customer_id) AS n_customers,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS total_revenue, r.run_date
+FROM silver_orders,
+     (SELECT CAST(max(drop_date) AS DATE) AS run_date FROM order_records
+      UNION ALL SELECT CAST(max(drop_date) AS DATE) - 1 FROM order_records) r
+GROUP BY 1, r.run_date
+"""
+)
+
+
 def gold_report_reads(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
     """The five sorted dashboard reads of the Gold customer tables."""
 

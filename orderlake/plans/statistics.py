@@ -90,6 +90,15 @@ def correlation_matrix_export(spark: SparkSession, landing_dir: str, path: str |
     return wide
 
 
+def _corr_wide_sql() -> str:
+    cols = ops.CORRELATION_COLUMNS
+    picks = ", ".join(f"max(r) FILTER (WHERE col_name = '{c}') AS {c}" for c in cols)
+    return f"\n, corr AS ({_corr_sql()})\nSELECT row_name, {picks} FROM corr GROUP BY row_name"
+
+
+CORRELATION_MATRIX_EXPORT_SQL = _with_profile(_corr_wide_sql())
+
+
 def simple_regression(spark: SparkSession, landing_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Least-squares line of order amount on quantity over completed orders."""
     run_date = run_date or run_stamp(spark, landing_dir)[0]
