@@ -179,20 +179,38 @@ def check_guards(order_records: DataFrame, kept: DataFrame, day: str) -> dict[st
     return counts
 
 
+def _dimensions_as_of(spark: SparkSession, bronze_path: str, lake_path: str, day: str):
+    """Silver dimensions as of drop ``day`` (checkpointed), and the envelopes read for them."""
+    state = read_existing(spark, f"{lake_path}/dimensions_as_of")
+    as_of = state.first()[0] if state is not None else None
+    envelopes = spark.read.schema(bronze.ENVELOPE_SCHEMA).json(bronze_path)
+    incremental = as_of is not None and as_of <= day
+    lower = F.col("drop_date") > F.lit(as_of) if incremental else F.lit(True)
+    recent = envelopes.where(lower & (F.col("drop_date") <= day))
+    dims = {}
+    for kind in ("sellers", "products", "customers"):
+        existing = read_existing(spark, f"{lake_path}/{kind}") if incremental else None
+        merged = merge_dimension(existing, bronze.unpack(recent, kind), kind)
+        # Materialise before the table it was read from is replaced.
+        dims[kind] = merged.checkpoint(eager=True)
+    return dims, recent
+
+
 def run_daily_ingest(spark: SparkSession, bronze_path: str, lake_path: str, day: str) -> dict[str, int]:
     """Bronze to Silver for drop ``day``: guard, reload the orders, replace the dimensions.
 
     Orders of the drop replace the ``order_date = day`` partition; kept orders
     dated other days replace their earlier versions in those partitions.
-    Dimensions are rebuilt from every envelope up to ``day``. Returns row
-    counts read, cleaned and loaded per entity.
+    Dimensions are the Silver dimensions of the previous run merged with the
+    envelopes landed since (only those envelopes are read); without a
+    previous run, or when rerunning an older drop, they are rebuilt from every
+    envelope up to ``day``. Returns row counts read, cleaned and loaded per
+    entity and writes them to an audit table.
     """
     env = bronze.read_envelopes(spark, bronze_path, [day])
-    history = spark.read.schema(bronze.ENVELOPE_SCHEMA).json(bronze_path).where(F.col("drop_date") <= day)
     orders_in = bronze.unpack(env, "orders").persist(StorageLevel.MEMORY_AND_DISK)
-    sellers = cleaning.clean_sellers(bronze.unpack(history, "sellers")).persist()
-    products = cleaning.clean_products(bronze.unpack(history, "products")).persist()
-    customers = cleaning.clean_customers(bronze.unpack(history, "customers")).persist()
+    dims, history = _dimensions_as_of(spark, bronze_path, lake_path, day)
+    sellers, products, customers = dims["sellers"], dims["products"], dims["customers"]
     kept = daily_batch(orders_in, sellers, products, customers).persist(StorageLevel.MEMORY_AND_DISK)
     guards = check_guards(orders_in, kept, day)
 
@@ -209,9 +227,9 @@ def run_daily_ingest(spark: SparkSession, bronze_path: str, lake_path: str, day:
     # Materialise before overwriting partitions of the table the rows were read from.
     new_rows = new_rows.checkpoint(eager=True)
     lake.reload_dates(spark, new_rows, orders_path, "order_date", touched)
-    lake.replace_table(sellers, f"{lake_path}/sellers")
-    lake.replace_table(products, f"{lake_path}/products")
-    lake.replace_table(customers, f"{lake_path}/customers")
+    for kind, df in dims.items():
+        lake.replace_table(df, f"{lake_path}/{kind}")
+    lake.replace_table(spark.createDataFrame([(day,)], "as_of string"), f"{lake_path}/dimensions_as_of")
     counts = {
         "orders_read": orders_in.count(),
         "orders_cleaned": guards["n_valid"],

@@ -83,3 +83,25 @@ def test_reports_read_a_written_silver_lake_with_partition_pruning(spark, tmp_pa
     with contextlib.redirect_stdout(buffer):
         sales.daily_revenue(spark, lake, day).explain()
     assert "PartitionFilters: [isnotnull(order_date" in buffer.getvalue()
+
+
+def test_daily_runs_in_sequence_merge_dimensions_incrementally(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators import cleaning
+    from orderlake.sources import landing
+
+    folder = data_dir("sf0.001")
+    passed = [str(r[0]) for r in ingest.batch_guards(spark, folder).where("passed").orderBy("drop_date").collect()]
+    first, second = passed[-2], passed[-1]
+    lake = str(tmp_path / "lake")
+    bronze_path = str(tmp_path / "bronze")
+    ingest.land_bronze(spark, folder, bronze_path)
+    ingest.run_daily_ingest(spark, bronze_path, lake, first)
+    ingest.run_daily_ingest(spark, bronze_path, lake, second)
+    got = sorted(map(tuple, spark.read.parquet(f"{lake}/customers").select(*cleaning.CUSTOMER_COLUMNS).collect()))
+    records = landing.customer_records(spark, folder).where(F.col("drop_date") <= second)
+    want = sorted(map(tuple, cleaning.clean_customers(records).collect()))
+    assert got == want
+    audit = spark.read.parquet(f"{lake}/audit").where(F.col("entity") == "orders").count()
+    assert audit > 0
