@@ -1,4 +1,7 @@
-"""Small cases with answers worked out by hand from the rules."""
+"""Small cases with answers worked out by hand from the rules.
+
+All rows here (ids, e-mail addresses, amounts) are made up for the tests.
+"""
 
 import datetime as dt
 import math
