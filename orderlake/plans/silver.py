@@ -190,7 +190,7 @@ def order_dispositions(spark: SparkSession, landing_dir: str) -> DataFrame:
 def write_quarantine(spark: SparkSession, landing_dir: str, path: str) -> DataFrame:
     """Write rejected records with all their landed fields and reason, partitioned by drop date."""
     rejected = order_dispositions(spark, landing_dir).where(F.col("reason").isNotNull())
-    rejected.repartition("drop_date").write.mode("overwrite").partitionBy("drop_date").parquet(path)
+    rejected.hint("rebalance", "drop_date").write.mode("overwrite").partitionBy("drop_date").parquet(path)
     return spark.read.parquet(path)
 
 

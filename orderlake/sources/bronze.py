@@ -64,7 +64,7 @@ def envelope_slices(feeds: dict[str, DataFrame], slice_size: int = 50_000) -> Da
 def write_envelopes(slices: DataFrame, path: str) -> None:
     """Write envelopes partitioned by drop date; only the dates present are replaced."""
     (
-        slices.repartition("drop_date")
+        slices.hint("rebalance", "drop_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("drop_date")

@@ -56,9 +56,14 @@ def reload_dates(spark: SparkSession, df: DataFrame, path: str, partition_col: s
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "order_date") -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+
+    The rebalance hint groups rows by partition value but lets adaptive
+    execution split a large value over several tasks and merge small ones,
+    so one busy date is not written by a single task.
+    """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
