@@ -342,7 +342,7 @@ def merge_drops(
         lake.replace_table(df, f"{lake_path}/{kind}")
 
     records = in_range(landing.order_records(spark, landing_dir), False)
-    winners = cleaning.winning_orders(cleaning.valid_orders(records)).select(*cleaning.ORDER_COLUMNS)
+    winners = cleaning.winning_valid_orders(records).select(*cleaning.ORDER_COLUMNS)
     winners = winners.checkpoint(eager=True)
     pending = read_existing(spark, f"{lake_path}/pending")
     candidates = winners

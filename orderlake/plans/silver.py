@@ -227,7 +227,7 @@ WHERE t.reason IS NOT NULL OR w.landing_seq IS NULL
 def orphan_key_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Missing seller, product and customer keys among winning records, with the orders they cost."""
     s = silver(spark, landing_dir)
-    winners = cleaning.winning_orders(cleaning.valid_orders(landing.order_records(spark, landing_dir)))
+    winners = cleaning.winning_valid_orders(landing.order_records(spark, landing_dir))
 
     def missing(dimension: str, column: str, dim: DataFrame, broadcast: bool) -> DataFrame:
         keys = dim.select(column)
