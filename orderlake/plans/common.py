@@ -141,5 +141,7 @@ def reset_session_caches(spark: SparkSession) -> None:
         release_silver(spark, key[1])
     for key in [k for k in models._RUNS if k[0] == app]:
         run = models._RUNS.pop(key)
-        for df in (run.split, run.scored, run.linear.rows):
+        for df in (run.split, run.scored):
             df.unpersist()
+    for key in [k for k in models._LINEAR if k[0] == app]:
+        models._LINEAR.pop(key).rows.unpersist()
