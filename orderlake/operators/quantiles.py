@@ -13,7 +13,9 @@ single aggregation buffer, which does not scale to billions of customers.
 
 Quantiles interpolate linearly between order statistics at position
 (n - 1) p + 1 (R's default type 7). If a bracket misses its rank or holds
-too many distinct values the pass is repeated with a finer sketch.
+too many distinct values the pass is repeated with a finer sketch. A column
+with few rows or few distinct values (estimated in the counting pass) skips
+the sketch: its distinct values and their counts are collected directly.
 """
 
 from __future__ import annotations
@@ -45,21 +47,37 @@ def _merge(intervals: list[tuple[float, float]]) -> list[tuple[float, float]]:
     return [(a, b) for a, b in merged]
 
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int, max_slice: int = 100_000) -> dict:
-    """Values at 0-based ``ranks`` of the non-NULL ``column`` (n of them), exactly."""
+def _small_domain(x: DataFrame, wanted: list[int], cap: int) -> dict | None:
+    """Order statistics from the distinct values and their counts, or None past ``cap`` values."""
+    rows = x.groupBy("x").agg(F.count(F.lit(1)).alias("c")).limit(cap + 1).collect()
+    if len(rows) > cap:
+        return None
+    rows.sort(key=lambda r: r.x)
+    found, start = {}, 0
+    for r in rows:
+        end = start + r.c
+        for k in wanted:
+            if start <= k < end:
+                found[k] = r.x
+        start = end
+    return found
+
+
+def order_statistics(
+    df: DataFrame, column: str, ranks: list[int], n: int, max_slice: int = 100_000, distinct: int | None = None
+) -> dict:
+    """Values at 0-based ``ranks`` of the non-NULL ``column`` (n of them), exactly.
+
+    With few rows or few distinct values (``distinct``, an estimate) the
+    distinct values and their counts are collected directly; otherwise the
+    sketch-bracketed selection runs.
+    """
     x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     wanted = sorted(set(ranks))
-    if n <= max_slice:
-        # Few enough values: the distinct values and their counts are the bracket.
-        rows = sorted(x.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect(), key=lambda r: r.x)
-        found, start = {}, 0
-        for r in rows:
-            end = start + r.c
-            for k in wanted:
-                if start <= k < end:
-                    found[k] = r.x
-            start = end
-        return found
+    if n <= max_slice or (distinct is not None and distinct <= max_slice // 2):
+        found = _small_domain(x, wanted, max_slice)
+        if found is not None:
+            return found
     for accuracy in _ACCURACIES:
         margin = 4.0 / accuracy + 1.0 / max(n, 1)
         probs = []
@@ -100,15 +118,19 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int, max_s
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | None = None) -> list[float | None]:
     """Type-7 quantiles of the non-NULL values of ``column``; None for an empty column."""
+    distinct = None
     if n is None:
-        n = df.where(F.col(column).isNotNull()).count()
+        row = df.where(F.col(column).isNotNull()).agg(
+            F.count(F.lit(1)).alias("n"), F.approx_count_distinct(column, 0.05).alias("d")
+        ).first()
+        n, distinct = row.n, row.d
     if n == 0:
         return [None for _ in probs]
     positions = [(n - 1) * p for p in probs]
     ranks = []
     for pos in positions:
         ranks += [int(math.floor(pos)), int(math.ceil(pos))]
-    stats = order_statistics(df, column, ranks, n)
+    stats = order_statistics(df, column, ranks, n, distinct=distinct)
     out = []
     for pos in positions:
         lo, hi = int(math.floor(pos)), int(math.ceil(pos))
