@@ -4,7 +4,7 @@ The reports in this package carry reference SQL (``*_SQL`` constants) that
 computes the same result over the landing feeds registered as views named
 ``order_records``, ``seller_records``, ``product_records`` and
 ``customer_records``. The fragments below spell out the text-parsing rules
-once so every reference query applies them identically.
+once so every cross-check query applies them identically.
 """
 
 from __future__ import annotations

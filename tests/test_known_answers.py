@@ -192,3 +192,13 @@ def test_filter_rejects_inverted_range(spark):
     tx = spark.createDataFrame([("1", D(2026, 1, 1))], "invoice string, invoice_date date")
     with pytest.raises(ValueError):
         reports.filter_transactions(tx, "2026-02-01", "2026-01-01")
+
+
+def test_histogram_bins_constant_column_and_log_zeros(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 0.0), (2.0, 5.0, 10.0), (4.0, 5.0, 100.0)], "a double, b double, c double")
+    bins = {(r.column_name, r.bin): (r.lo, r.hi, r.n) for r in stats.histogram(df, ["a", "b"], bins=4).collect()}
+    # a: min 1, max 4, width 1; bins centred on 1, 2, 3, 4 and closed on the right.
+    assert [bins[("a", i)] for i in range(4)] == [(0.5, 1.5, 1), (1.5, 2.5, 1), (2.5, 3.5, 0), (3.5, 4.5, 1)]
+    assert bins[("b", 0)] == (5.0, 5.0, 3) and ("b", 1) not in bins
+    logs = {r.bin: r.n for r in stats.log_histogram(df, ["c"], bins=2).collect()}
+    assert logs == {0: 1, 1: 1}
