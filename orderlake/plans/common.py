@@ -119,11 +119,21 @@ def release_silver(spark: SparkSession, landing_dir: str) -> None:
 
 
 def run_stamp(spark: SparkSession, landing_dir: str) -> tuple[dt.date, dt.datetime]:
-    """Default run date and timestamp: the latest drop and the moment it landed."""
-    row = landing.order_records(spark, landing_dir).agg(
-        F.max("drop_date").alias("d"), F.max("landed_at").alias("t")
-    ).first()
-    return dt.date.fromisoformat(row.d), row.t
+    """Default run date and timestamp: the latest drop and the moment it landed.
+
+    For a Silver lake folder (no landing feeds) they are the latest order date
+    and the midnight after it.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        row = landing.order_records(spark, landing_dir).agg(
+            F.max("drop_date").alias("d"), F.max("landed_at").alias("t")
+        ).first()
+        return dt.date.fromisoformat(row.d), row.t
+    except AnalysisException:
+        last = silver(spark, landing_dir).orders.agg(F.max("order_date")).first()[0]
+        return last, dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
 
 
 def scratch_lake(spark: SparkSession, label: str) -> str:

@@ -72,6 +72,9 @@ def test_reports_read_a_written_silver_lake_with_partition_pruning(spark, tmp_pa
     folder = data_dir("sf0.001")
     lake = str(tmp_path / "lake")
     ingest.silver_backfill(spark, folder, lake_path=lake)
+    from orderlake.plans import customers
+
+    assert customers.kpi_monthly(spark, lake).count() == customers.kpi_monthly(spark, folder).count()
     from_lake = sorted(map(tuple, sales.daily_revenue(spark, lake).collect()))
     from_landing = sorted(map(tuple, sales.daily_revenue(spark, folder).collect()))
     assert from_lake == from_landing
