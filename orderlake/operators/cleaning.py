@@ -160,12 +160,7 @@ def typed_orders(records: DataFrame) -> DataFrame:
     amount, dated after the drop); it is NULL for a valid record.
     """
     amount = parse_number_text("total_amount")
-    ids_present = (
-        F.col("order_id").isNotNull()
-        & F.col("seller_id").isNotNull()
-        & F.col("customer_id").isNotNull()
-        & F.col("product_id").isNotNull()
-    )
+    ids_present = _ids_present()
     typed = records.select(
         "landing_seq",
         "drop_date",
@@ -179,14 +174,35 @@ def typed_orders(records: DataFrame) -> DataFrame:
         to_cents(amount).alias("total_amount"),
         "status",
     )
-    reason = (
+    reason = _rejection(ids_present, F.col("order_date"), F.col("quantity"), F.col("total_amount"), F.col("_amount"))
+    return typed.withColumn("reason", reason).drop("_amount")
+
+
+def _ids_present() -> Column:
+    return (
+        F.col("order_id").isNotNull()
+        & F.col("seller_id").isNotNull()
+        & F.col("customer_id").isNotNull()
+        & F.col("product_id").isNotNull()
+    )
+
+
+def _rejection(ids_present: Column, order_date: Column, quantity: Column, cents: Column, amount: Column) -> Column:
+    """The first per-record rejection reason, NULL for a valid record."""
+    return (
         F.when(~ids_present, F.lit("missing_id"))
-        .when(F.col("order_date").isNull(), F.lit("bad_date"))
-        .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit("bad_quantity"))
-        .when(F.col("total_amount").isNull() | (F.col("_amount") < 0), F.lit("bad_amount"))
-        .when(F.col("order_date") > F.to_date("drop_date"), F.lit("after_drop"))
+        .when(order_date.isNull(), F.lit("bad_date"))
+        .when(quantity.isNull() | (quantity <= 0), F.lit("bad_quantity"))
+        .when(cents.isNull() | (amount < 0), F.lit("bad_amount"))
+        .when(order_date > F.to_date("drop_date"), F.lit("after_drop"))
     )
-    return typed.withColumn("reason", reason).drop("_amount")
+
+
+def with_rejection_reason(records: DataFrame) -> DataFrame:
+    """Landed order records, fields untouched, plus their first per-record rejection reason."""
+    amount = parse_number_text("total_amount")
+    reason = _rejection(_ids_present(), parse_date_text("dt"), parse_quantity_text("quantity"), to_cents(amount), amount)
+    return records.withColumn("reason", reason)
 
 
 def valid_orders(records: DataFrame, *, exclude_after_drop: bool = True) -> DataFrame:

@@ -165,8 +165,7 @@ def order_dispositions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every order record with all its landed fields and ``reason`` (NULL when it is a loaded Silver row)."""
     s = silver(spark, landing_dir)
     records = landing.order_records(spark, landing_dir)
-    typed = cleaning.typed_orders(records).select("landing_seq", "reason", "order_date")
-    base = records.join(typed, "landing_seq")
+    base = cleaning.with_rejection_reason(records)
     # Winners come from the combining aggregate and are matched back by their
     # unique landing_seq, so no order's copies (however many) meet in one task.
     valid = base.where(F.col("reason").isNull())
