@@ -266,7 +266,7 @@ def customer_anomalies(profile: DataFrame, detected_at: dt.datetime | str) -> Da
     """Spend and mean-order-value outliers, stacked and stamped with ``detected_at``."""
     spend = iqr_outliers(profile, "total_spend", "total_spend_outlier")
     aov = iqr_outliers(profile, "avg_order_value", "avg_order_value_outlier")
-    return spend.unionByName(aov).withColumn("detected_at", F.lit(str(detected_at)).cast("timestamp"))
+    return spend.unionByName(aov).withColumn("detected_at", F.lit(str(detected_at)).cast("timestamp_ntz"))
 
 
 def approx_spend_outliers(profile: DataFrame, k: float = 1.5, accuracy: int = 10_000) -> DataFrame:
