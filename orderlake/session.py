@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -20,8 +23,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Fail clearly when no shared checkpoint folder is configured."""
+    """The shared checkpoint folder; a session on one machine gets a new one where none is configured."""
     found = checkpoint_dir(spark)
+    if not found and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors "
