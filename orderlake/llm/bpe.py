@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -23,12 +23,14 @@ SPACE = "\t-\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 #: The byte-level split into words, numbers, signs and space.
-PIECE = (
+PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-#: Encoded stretches that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+STRETCHES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Encoded stretches that a worker remembers before it starts afresh, and characters encoded at a time.
+REMEMBERED, TOGETHER = 400_000, 4_000_000
+NONE = 1 << 62
 
 
 def byte_letters() -> list[str]:
@@ -38,52 +40,78 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def merge_pairs(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply merges (pair to rank and merged id) to a list of ids, lowest rank first, leftmost of equal ones."""
-    n = len(ids)
-    if n < 2:
+class Merges:
+    """Merge ranks by pair, and the merging of many pieces side by side."""
+
+    def __init__(self, pairs: list[tuple[int, int]], merged: list[int]) -> None:
+        keys = np.array([a << 32 | b for a, b in pairs], np.int64)
+        self.ranks = np.argsort(keys, kind="stable")
+        self.keys = keys[self.ranks]
+        self.merged = np.array(merged, np.int64)
+
+    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The rank at which two ids merge; NONE where they don't, or where one is missing (-1)."""
+        wanted = a << 32 | b
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where((self.keys[at] == wanted) & (a >= 0) & (b >= 0), self.ranks[at], NONE)
+
+    def apply(self, pieces: list[bytes], singles: np.ndarray) -> list[bytes]:
+        """The packed ids of each piece (none may be empty); pieces with trees of one height are worked on together."""
+        out = [b""] * len(pieces)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        heights = np.ceil(np.log2(np.maximum(lengths - 1, 1))).astype(np.int64)
+        for height in np.unique(heights):
+            members = np.flatnonzero(heights == height)
+            at_once = max(1, (1 << 20) >> int(height))
+            for first in range(0, len(members), at_once):
+                some = members[first : first + at_once]
+                start = singles[np.frombuffer(b"".join([pieces[i] for i in some]), np.uint8)]
+                ids = self._merge(start, lengths[some], 1 << int(height))
+                packed = ids[ids >= 0].astype("<u4").tobytes()
+                ends = (4 * np.cumsum((ids >= 0).sum(1))).tolist()
+                for i, low, high in zip(some.tolist(), [0, *ends], ends, strict=False):
+                    out[i] = packed[low:high]
+        return out
+
+    def _merge(self, start: np.ndarray, lengths: np.ndarray, leaves: int) -> np.ndarray:
+        """Merge rows of ids, given end to end; -1 stands where an id went into another.
+
+        One segment tree per row: a leaf holds rank and position, so that a root is the
+        leftmost lowest rank.
+        """
+        n = len(lengths)
+        # The spare places at the end stand for the ends of the piece: they are never merged.
+        ids = np.full((n, leaves + 2), -1, np.int64)
+        ids[np.arange(leaves + 2) < lengths[:, None]] = start
+        place = np.arange(leaves)
+        tree = np.full((n, 2 * leaves), NONE, np.int64)
+        rank = self.rank(ids[:, :leaves], ids[:, 1 : leaves + 1])
+        tree[:, leaves:] = np.where(rank < NONE, rank * leaves + place, NONE)
+        level = leaves // 2
+        while level:
+            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+            level //= 2
+        after = np.tile(np.minimum(np.arange(1, leaves + 3), leaves), (n, 1))
+        before = np.tile(np.concatenate(([leaves + 1], np.arange(leaves + 1))), (n, 1))
+        rows = np.flatnonzero(tree[:, 1] < NONE)
+        while len(rows):
+            root = tree[rows, 1]
+            left = root % leaves
+            right, previous = after[rows, left], before[rows, left]
+            following = after[rows, right]
+            ids[rows, left], ids[rows, right] = self.merged[root // leaves], -1
+            after[rows, left], before[rows, following] = following, left
+            for place, a, b in ((right, right, right), (left, left, following), (previous, previous, left)):
+                rank = self.rank(ids[rows, a], ids[rows, b])
+                inside = place < leaves
+                tree[rows[inside], leaves + place[inside]] = np.where(rank < NONE, rank * leaves + place, NONE)[inside]
+            nodes = [leaves + np.minimum(p, leaves - 1) for p in (right, left, previous)]
+            while nodes[0][0] > 1:
+                nodes = [node >> 1 for node in nodes]
+                for node in nodes:
+                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            rows = rows[tree[rows, 1] < NONE]
         return ids
-    none = 1 << 62
-    leaves = 1 << (n - 1).bit_length()
-    tree = [none] * (2 * leaves)
-    ids = [*ids]
-    for i in range(n - 1):
-        if found := merges.get((ids[i], ids[i + 1])):
-            tree[leaves + i] = found[0] * leaves + i
-    for node in range(leaves - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-    after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
-
-    def put(i: int, value: int) -> None:
-        node = leaves + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            best = value if value < other else other
-            if tree[node] == best:
-                return
-            tree[node] = value = best
-
-    while (root := tree[1]) != none:
-        i = root % leaves
-        j = after[i]
-        ids[i] = merges[ids[i], ids[j]][1]
-        ids[j] = -1
-        k = after[i] = after[j]
-        if k < n:
-            before[k] = i
-            found = merges.get((ids[i], ids[k]))
-            if tree[leaves + j] != none:
-                put(j, none)
-            put(i, found[0] * leaves + i if found else none)
-        else:
-            put(i, none)
-        if (h := before[i]) >= 0:
-            found = merges.get((ids[h], ids[i]))
-            put(h, found[0] * leaves + h if found else none)
-    return [x for x in ids if x >= 0]
 
 
 class ByteTokenizer:
@@ -95,56 +123,54 @@ class ByteTokenizer:
         vocab = spec["model"]["vocab"]
         letters = byte_letters()
         as_byte = {letter: byte for byte, letter in enumerate(letters)}
-        self.singles = [vocab[letter] for letter in letters]
-        self.merges = {
-            (vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])
-        }
+        self.singles = np.array([vocab[letter] for letter in letters], np.int64)
+        pairs = spec["model"]["merges"]
+        self.merges = Merges([(vocab[a], vocab[b]) for a, b in pairs], [vocab[a + b] for a, b in pairs])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.pieces = [b""] * (max([*vocab.values(), *self.added.values()]) + 1)
         for token, i in vocab.items():
             self.pieces[i] = bytes(as_byte[c] for c in token)
         for token, i in self.added.items():
             self.pieces[i] = token.encode()
-        self.ready()
-
-    def ready(self) -> None:
         self.known: dict[str, bytes] = {}
-        self.stretch = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-        self.piece = regex.compile(PIECE)
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "stretch", "piece", "special")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.ready()
-
-    def _stretch_ids(self, stretch: str) -> bytes:
-        ids = array("I")
-        for piece in self.piece.findall(stretch):
-            ids.extend(merge_pairs([self.singles[b] for b in piece.encode()], self.merges))
-        if len(self.known) >= REMEMBERED:
+
+    def _learn(self, stretches: set[str]) -> None:
+        """Encode stretches of text and remember them."""
+        if len(self.known) + len(stretches) > REMEMBERED:
             self.known.clear()
-        if len(stretch) <= 64:
-            self.known[stretch] = ids.tobytes()
-        return ids.tobytes()
+        stretches = [*(stretches - self.known.keys())]
+        parts = [[s] if s[1:].isalpha() and (s[0] == " " or s[0].isalpha()) else PIECES.findall(s) for s in stretches]
+        pieces = [*{p for part in parts for p in part}]
+        packed = dict(zip(pieces, self.merges.apply([p.encode() for p in pieces], self.singles), strict=True))
+        self.known.update({s: b"".join([packed[p] for p in part]) for s, part in zip(stretches, parts, strict=True)})
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers.
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers.
 
-        The split never crosses from a character to white space after it, so stretches of
-        white space and what follows are encoded, and remembered, by themselves.
+        The split never joins a character to white space after it. So white space and
+        what follows are encoded, and remembered, by themselves, for many texts at a time.
         """
-        parts = self.special.split(text) if any(t in text for t in self.added) else [text]
-        out = []
-        for part in parts:
-            if part in self.added:
-                out.append(array("I", [self.added[part]]).tobytes())
-            else:
-                known = self.known.get
-                out.extend([known(s) or self._stretch_ids(s) for s in self.stretch.findall(part)])
-        return b"".join(out)
+        batch, size = [], 0
+        for text in texts:
+            batch.append(self._stretches(text or ""))
+            size += len(text or "")
+            if size > TOGETHER:
+                yield from self._encode(batch)
+                batch, size = [], 0
+        yield from self._encode(batch)
+
+    def _stretches(self, text: str) -> list[str]:
+        if self.added and any(token in text for token in self.added):
+            parts = re.split("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")", text)
+            return [s for part in parts for s in ([part] if part in self.added else STRETCHES.findall(part))]
+        return STRETCHES.findall(text)
+
+    def _encode(self, batch: list[list[str]]) -> Iterator[bytes]:
+        self._learn(set().union(*batch) - self.added.keys())
+        for token, i in self.added.items():
+            self.known[token] = i.to_bytes(4, "little")
+        for stretches in batch:
+            yield b"".join(map(self.known.__getitem__, stretches))
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
@@ -172,7 +198,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(ByteTokenizer(tokenizer_path))
 
     def compute(texts: pd.Series) -> dict[str, list]:
-        ids = [shared.value.encode(t) if t else b"" for t in texts]
+        ids = [*shared.value.encode(texts)]
         return {"ids": ids, "n_tokens": [len(i) // 4 for i in ids]}
 
     return _mapped(docs, text, StructType().add("ids", BinaryType()).add("n_tokens", LongType()), compute)

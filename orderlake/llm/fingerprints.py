@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = " \t\n\v\f\r"
 LAST = 2**32 - 1
 
 
-def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: int = 4, window: int = 6) -> DataFrame:
+def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: int = 4, window: int = 5) -> DataFrame:
     """Add `name`, an array of (hash, position) in order of position, to the documents.
 
     Positions count words from 0. A text with fewer than `k` words is one run; a NULL
@@ -23,7 +23,8 @@ def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: in
     """
     rest = [c for c in docs.columns if c != name]
     kept = docs.select(F.struct(*rest).alias("kept"))
-    words = F.regexp_extract_all(F.coalesce(F.col(f"kept.{text}"), F.lit("")), F.lit(WORD), F.lit(0))
+    trimmed = F.btrim(F.coalesce(F.col(f"kept.{text}"), F.lit("")), F.lit(SPACE))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
     runs = F.greatest(F.size("words") - (k - 1), F.least(F.size("words"), F.lit(1)))
     # The hash stands above the position counted backwards, so that the minimum prefers the rightmost.
     key = lambda i: F.shiftleft(
@@ -50,8 +51,8 @@ def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: in
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes as a part of the mean number of hashes, 0 to 1; two empty fingerprints are alike."""
-    a, b = F.array_distinct(a["hash"]), F.array_distinct(b["hash"])
+    """Shared hashes as a part of the mean number of hashes, 0 to 1; two texts without hashes are alike."""
+    a, b = F.array_distinct(a), F.array_distinct(b)
     both = F.size(a) + F.size(b)
     return F.when(both == 0, F.lit(1.0)).otherwise(2 * F.size(F.array_intersect(a, b)) / both)
 
@@ -78,37 +79,38 @@ def following(ids: DataFrame, ranges: int = 1000) -> DataFrame:
     )
 
 
-def with_edited_text(docs: DataFrame, part: int = 4) -> DataFrame:
-    """Each text, the next document's fingerprint, and the text with its end taken from the next document.
+def edit_report(docs: DataFrame, part: int = 4) -> DataFrame:
+    """How fingerprints answer to an edit: the end of each text replaced by the start of the next document.
 
     `docs` needs `doc_id` (distinct and filled; other rows are left out) and `text`. The
-    last 1/`part` of the code points is replaced by as many from the start of the next
-    document, or by all of it where it is shorter. Returns doc_id, text, edited and
-    next_fingerprint.
+    last 1/`part` of the code points gives way to as many from the start of the next
+    document in order of doc_id, or to all of it where it is shorter. One row per document:
+    n_chars, edited_sha256, both fingerprints as hexadecimal hashes, and how alike the
+    document's fingerprint is to that of the edited text and of the next document.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     links = following(texts.select("doc_id", F.floor(F.length("text") / part).cast("int").alias("tail")))
-    heads = winnow(
-        texts.join(links.select("next_id", "tail", F.col("doc_id").alias("before")), F.col("doc_id") == F.col("next_id")),
-        name="next_fingerprint",
-    ).select(F.col("before").alias("doc_id"), F.expr("left(text, tail)").alias("head"), "next_fingerprint")
+    links = links.select("next_id", "tail", F.col("doc_id").alias("before"))
+    marked = winnow(texts).withColumn("fingerprint", F.col("fingerprint")["hash"])
+    heads = marked.join(links, F.col("doc_id") == F.col("next_id")).select(
+        F.col("before").alias("doc_id"), F.expr("left(text, tail)").alias("head"), F.col("fingerprint").alias("next")
+    )
     chars = F.length("text")
     stays = F.substring("text", F.lit(1), (chars - F.floor(chars / part)).cast("int"))
-    return texts.join(heads, "doc_id").select(
-        "doc_id", "text", F.concat(stays, "head").alias("edited"), "next_fingerprint"
-    )
-
-
-def edit_report(docs: DataFrame) -> DataFrame:
-    """How fingerprints answer to an edit: one row per document with both fingerprints and their likeness."""
-    marked = winnow(winnow(with_edited_text(docs)), "edited", "edited_fingerprint")
-    written = lambda name: F.array_join(F.transform(F.col(name)["hash"], lambda h: F.hex(h)), ",")
-    return marked.select(
+    edited = winnow(
+        marked.join(heads, "doc_id").select(
+            "doc_id", "fingerprint", "next", chars.cast("long").alias("n_chars"), F.concat(stays, "head").alias("edited")
+        ),
+        "edited",
+        "edited_fingerprint",
+    ).withColumn("edited_fingerprint", F.col("edited_fingerprint")["hash"])
+    written = lambda name: F.array_join(F.transform(name, lambda h: F.hex(h)), ",")
+    return edited.select(
         "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
+        "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         written("fingerprint").alias("fingerprint"),
         written("edited_fingerprint").alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
     )
