@@ -29,7 +29,7 @@ PIECES = regex.compile(
 )
 STRETCHES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Encoded stretches that a worker remembers before it starts afresh, and characters encoded at a time.
-REMEMBERED, TOGETHER = 400_000, 4_000_000
+REMEMBERED, TOGETHER = 300_000, 2_000_000
 NONE = 1 << 62
 
 
@@ -101,7 +101,9 @@ class Merges:
             following = after[rows, right]
             ids[rows, left], ids[rows, right] = self.merged[root // leaves], -1
             after[rows, left], before[rows, following] = following, left
-            for place, a, b in ((right, right, right), (left, left, following), (previous, previous, left)):
+            inside = right < leaves
+            tree[rows[inside], leaves + right[inside]] = NONE
+            for place, a, b in ((left, left, following), (previous, previous, left)):
                 rank = self.rank(ids[rows, a], ids[rows, b])
                 inside = place < leaves
                 tree[rows[inside], leaves + place[inside]] = np.where(rank < NONE, rank * leaves + place, NONE)[inside]
