@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ PIECES = regex.compile(
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 STRETCHES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Encoded stretches that a worker remembers before it starts afresh, and characters encoded at a time.
+#: Encoded stretches that a worker remembers before it forgets half of them, and characters encoded at a time.
 REMEMBERED, TOGETHER = 300_000, 2_000_000
 NONE = 1 << 62
 
@@ -91,28 +92,36 @@ class Merges:
         while level:
             tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
             level //= 2
-        after = np.tile(np.minimum(np.arange(1, leaves + 3), leaves), (n, 1))
-        before = np.tile(np.concatenate(([leaves + 1], np.arange(leaves + 1))), (n, 1))
+        # Rows lie end to end from here on: `row` and `root` are where a row of ids and its tree begin.
+        width, flat, trees = leaves + 2, ids.ravel(), tree.ravel()
+        after = np.tile(np.minimum(np.arange(1, leaves + 3), leaves), n)
+        before = np.tile(np.concatenate(([leaves + 1], np.arange(leaves + 1))), n)
         rows = np.flatnonzero(tree[:, 1] < NONE)
-        while len(rows):
-            root = tree[rows, 1]
-            left = root % leaves
-            right, previous = after[rows, left], before[rows, left]
-            following = after[rows, right]
-            ids[rows, left], ids[rows, right] = self.merged[root // leaves], -1
-            after[rows, left], before[rows, following] = following, left
-            inside = right < leaves
-            tree[rows[inside], leaves + right[inside]] = NONE
-            for place, a, b in ((left, left, following), (previous, previous, left)):
-                rank = self.rank(ids[rows, a], ids[rows, b])
-                inside = place < leaves
-                tree[rows[inside], leaves + place[inside]] = np.where(rank < NONE, rank * leaves + place, NONE)[inside]
+        row, root = rows * width, rows * 2 * leaves
+        while len(row):
+            rank, left = np.divmod(trees[root + 1], leaves)
+            right, previous = after[row + left], before[row + left]
+            following = after[row + right]
+            merged = self.merged[rank]
+            flat[row + left], flat[row + right] = merged, -1
+            after[row + left], before[row + following] = following, left
+            # The last id of a piece has no leaf: what is set for it goes to the unused place 0.
+            trees[np.where(right < leaves, root + leaves + right, root)] = NONE
+            rank = self.rank(merged, flat[row + following])
+            trees[root + leaves + left] = np.where(rank < NONE, rank * leaves + left, NONE)
+            rank = self.rank(flat[row + previous], merged)
+            spot = np.where(previous < leaves, root + leaves + previous, root)
+            trees[spot] = np.where(rank < NONE, rank * leaves + previous, NONE)
             nodes = [leaves + np.minimum(p, leaves - 1) for p in (right, left, previous)]
-            while nodes[0][0] > 1:
+            level = leaves
+            while level > 1:
+                level //= 2
                 nodes = [node >> 1 for node in nodes]
                 for node in nodes:
-                    tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
-            rows = rows[tree[rows, 1] < NONE]
+                    below = root + 2 * node
+                    trees[root + node] = np.minimum(trees[below], trees[below + 1])
+            stay = trees[root + 1] < NONE
+            row, root = row[stay], root[stay]
         return ids
 
 
@@ -138,13 +147,16 @@ class ByteTokenizer:
 
     def _learn(self, stretches: set[str]) -> None:
         """Encode stretches of text and remember them."""
-        if len(self.known) + len(stretches) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED:
+            # The earliest are the most frequent ones.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         stretches = [*(stretches - self.known.keys())]
-        parts = [[s] if s[1:].isalpha() and (s[0] == " " or s[0].isalpha()) else PIECES.findall(s) for s in stretches]
-        pieces = [*{p for part in parts for p in part}]
+        whole = [s for s in stretches if s.isalpha() or (s[0] == " " and s[1:].isalpha())]
+        mixed = {s: PIECES.findall(s) for s in set(stretches).difference(whole)}
+        pieces = [*set(whole).union(*mixed.values())]
         packed = dict(zip(pieces, self.merges.apply([p.encode() for p in pieces], self.singles), strict=True))
-        self.known.update({s: b"".join([packed[p] for p in part]) for s, part in zip(stretches, parts, strict=True)})
+        self.known.update({s: packed[s] for s in whole})
+        self.known.update({s: b"".join([packed[p] for p in parts]) for s, parts in mixed.items()})
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.

@@ -19,6 +19,7 @@ from orderlake.llm import (
     neighbours,
     passages,
     quality,
+    repeated_bytes,
     secret_scan,
     url_filter,
 )
@@ -108,3 +109,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one kept."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without strings of 200 bytes that occur elsewhere too."""
+    left = repeated_bytes.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

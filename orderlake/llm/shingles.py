@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-_ROOT, _BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+ROOT, BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -15,13 +15,14 @@ _BYTE_CODES[_SPACE] = 0
 BLOCK = 1 << 20
 
 
-def _powers(root: np.uint64, n: int) -> np.ndarray:
+def powers(root: np.uint64, n: int) -> np.ndarray:
+    """1, root, root squared and so on, modulo 2**64."""
     out = np.full(n, root, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_ROOT, BLOCK), _powers(_BACK, BLOCK)
+_UP, _DOWN = powers(ROOT, BLOCK), powers(BACK, BLOCK)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -31,12 +32,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def ascending(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `n` powers of ROOT and of its inverse."""
+    return (_UP[:n], _DOWN[:n]) if n <= BLOCK else (powers(ROOT, n), powers(BACK, n))
+
+
 def _block_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    up, down = (_UP, _DOWN) if len(data) <= BLOCK else (_powers(_ROOT, len(data)), _powers(_BACK, len(data)))
+    up, down = ascending(len(data))
     inside = ~_SPACE[data]
     edges = np.diff(np.concatenate(([False], inside, [False])).view(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up, dtype=np.uint64)))
     return mixed((sums[ends] - sums[starts]) * down[starts]), starts, ends
 
 
@@ -71,7 +77,7 @@ def runs(codes: np.ndarray, k: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for i in range(k):
-        out = (out ^ codes[i : n + i]) * _ROOT + np.uint64(i + 1)
+        out = (out ^ codes[i : n + i]) * ROOT + np.uint64(i + 1)
         out ^= out >> np.uint64(29)
     return mixed(out)
 
