@@ -20,7 +20,9 @@ from orderlake.llm.shingles import runs, words
 
 #: Words in a seed, and of how many neighbouring runs one is picked.
 SEED, PICK = 6, 16
-GAP_COST = 0.25
+GAP_COST = 0.1
+#: Words between two matches of a chain at most; beyond them a new passage begins.
+WIDEST_GAP = 50
 
 
 def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +70,9 @@ def chains(matches: np.ndarray) -> list[np.ndarray]:
             used[i] = True
             chain.append(i)
             i = before[i]
-        if len(chain) > 1:
-            out.append(matches[chain[::-1]])
+        whole = matches[chain[::-1]]
+        breaks = np.flatnonzero((np.diff(whole, axis=0) > WIDEST_GAP).any(1)) + 1
+        out += [part for part in np.split(whole, breaks) if len(part) > 1]
     return out
 
 
@@ -114,7 +117,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7
     row per passage and document: doc_id, start_word, end_word (end exclusive), other_id,
     other_start, other_end and share, the part of the words that agree. A passage held by many
     documents is listed once for each with the first holder, and for the first holder
-    with each. Repeats within one document, and texts without words, give no rows.
+    with each. A stretch of 21 unchanged words always gives a match, and a passage needs two. Repeats within one document, and texts without words, give no rows.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
 
