@@ -117,7 +117,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7
     row per passage and document: doc_id, start_word, end_word (end exclusive), other_id,
     other_start, other_end and share, the part of the words that agree. A passage held by many
     documents is listed once for each with the first holder, and for the first holder
-    with each. A stretch of 21 unchanged words always gives a match, and a passage needs two. Repeats within one document, and texts without words, give no rows.
+    with each. A stretch of 21 unchanged words always gives a match, and a passage needs
+    two. Repeats within one document, and texts without words, give no rows.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
 
