@@ -236,8 +236,8 @@ def first_in_drop(valid: DataFrame) -> DataFrame:
 
 def with_key_flags(orders: DataFrame, sellers: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``has_seller``, ``has_product``, ``has_customer`` by exact key match."""
-    s = F.broadcast(sellers.select("seller_id").withColumn("has_seller", F.lit(True)))
-    p = F.broadcast(products.select("product_id").withColumn("has_product", F.lit(True)))
+    s = sellers.select("seller_id").withColumn("has_seller", F.lit(True))
+    p = products.select("product_id").withColumn("has_product", F.lit(True))
     c = customers.select("customer_id").withColumn("has_customer", F.lit(True))
     out = orders.join(s, "seller_id", "left").join(p, "product_id", "left").join(c, "customer_id", "left")
     return out.fillna(False, subset=["has_seller", "has_product", "has_customer"])
@@ -246,8 +246,8 @@ def with_key_flags(orders: DataFrame, sellers: DataFrame, products: DataFrame, c
 def enforce_keys(orders: DataFrame, sellers: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep orders whose seller, product and customer all exist (semi joins)."""
     return (
-        orders.join(F.broadcast(sellers.select("seller_id")), "seller_id", "left_semi")
-        .join(F.broadcast(products.select("product_id")), "product_id", "left_semi")
+        orders.join(sellers.select("seller_id"), "seller_id", "left_semi")
+        .join(products.select("product_id"), "product_id", "left_semi")
         .join(customers.select("customer_id"), "customer_id", "left_semi")
     )
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import money
 from orderlake.operators.quantiles import exact_median, exact_quantiles
+from orderlake.session import require_checkpoint_dir
 
 PROFILE_COLUMNS = [
     "customer_id",
@@ -75,7 +75,7 @@ def customer_metrics(orders: DataFrame) -> DataFrame:
 
 def with_seller_country(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Attach the seller's country (sellers are a bounded dimension: broadcast)."""
-    return orders.join(F.broadcast(sellers.select("seller_id", "country")), "seller_id", "left")
+    return orders.join(sellers.select("seller_id", "country"), "seller_id", "left")
 
 
 def customer_modal_country(orders: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -128,10 +128,11 @@ def customer_profile(customers: DataFrame, orders: DataFrame, sellers: DataFrame
     """One row per customer with metrics (0 without orders), tenure and the high-value flag.
 
     The flag compares total spend with the exact median over all profile rows,
-    computed by distributed selection; the base profile is persisted for the
+    computed by distributed selection; the base profile is checkpointed for the
     passes that selection makes.
     """
-    base = profile_base(customers, orders, sellers).persist(StorageLevel.MEMORY_AND_DISK)
+    require_checkpoint_dir(orders.sparkSession)
+    base = profile_base(customers, orders, sellers).checkpoint()
     median = exact_median(base, "total_spend")
     return flag_above(base, "total_spend", median, "high_value_customer").select(*PROFILE_COLUMNS)
 

@@ -62,7 +62,7 @@ def filter_transactions(
 def headline_kpis(tx: DataFrame) -> DataFrame:
     """Revenue, distinct orders, revenue per order (0 without orders) and active sellers."""
     revenue = F.coalesce(F.sum("transaction_amount"), F.lit(0))
-    orders = F.count_distinct("invoice")
+    orders = F.count("invoice")
     return tx.agg(
         money(revenue).alias("revenue"),
         orders.alias("orders"),
@@ -74,7 +74,7 @@ def headline_kpis(tx: DataFrame) -> DataFrame:
 def daily_trend(tx: DataFrame) -> DataFrame:
     """Revenue and distinct orders per invoice date."""
     return tx.groupBy(F.col("invoice_date").alias("dt")).agg(
-        money(F.sum("transaction_amount")).alias("revenue"), F.count_distinct("invoice").alias("total_orders")
+        money(F.sum("transaction_amount")).alias("revenue"), F.count("invoice").alias("total_orders")
     )
 
 
@@ -101,8 +101,8 @@ def seller_performance(tx: DataFrame) -> DataFrame:
     """Revenue, distinct orders and revenue per order for each seller."""
     return tx.groupBy("seller_id").agg(
         money(F.sum("transaction_amount")).alias("revenue"),
-        F.count_distinct("invoice").alias("orders"),
-        (F.sum("transaction_amount").cast("double") / F.count_distinct("invoice")).alias("average_order_value"),
+        F.count("invoice").alias("orders"),
+        (F.sum("transaction_amount").cast("double") / F.count("invoice")).alias("average_order_value"),
     )
 
 
@@ -121,7 +121,7 @@ def top_sellers(performance: DataFrame, n: int = 10) -> DataFrame:
 
 def status_breakdown(tx: DataFrame) -> DataFrame:
     """Distinct orders per status group with their percentage."""
-    grouped = tx.groupBy(status_group("status").alias("status_group")).agg(F.count_distinct("invoice").alias("orders"))
+    grouped = tx.groupBy(status_group("status").alias("status_group")).agg(F.count("invoice").alias("orders"))
     return with_share(grouped, "orders")
 
 

@@ -25,7 +25,7 @@ def is_completed():
 
 def transactions_view(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Silver orders with dashboard aliases and the product's category."""
-    cats = F.broadcast(products.select("product_id", "category"))
+    cats = products.select("product_id", "category")
     return orders.join(cats, "product_id", "left").select(
         F.col("order_id").alias("invoice"),
         "customer_id",
@@ -84,7 +84,7 @@ def seller_daily_rank(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     The window is partitioned by day, so each group holds at most one row per
     seller that sold that day.
     """
-    names = F.broadcast(sellers.select("seller_id", F.col("name").alias("seller_name")))
+    names = sellers.select("seller_id", F.col("name").alias("seller_name"))
     w = Window.partitionBy("order_date").orderBy(F.desc("revenue"), F.asc("seller_id"))
     return sales.join(names, "seller_id", "left").select(
         "seller_id",
@@ -99,7 +99,7 @@ def seller_daily_rank(sales: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def category_daily_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Completed sales per product category and day; a NULL category is a group."""
-    cats = F.broadcast(products.select("product_id", "category"))
+    cats = products.select("product_id", "category")
     return (
         orders.where(is_completed())
         .join(cats, "product_id", "left")

@@ -55,7 +55,9 @@ def histogram(df: DataFrame, columns: list[str] | None = None, bins: int = 30, l
     stats = stats.withColumn("nb", F.when(F.col("mx") > F.col("mn"), F.lit(bins)).otherwise(F.lit(1)))
     stats = stats.withColumn("w", F.when(F.col("nb") > 1, (F.col("mx") - F.col("mn")) / F.lit(bins - 1)).otherwise(F.lit(0.0)))
     stats = F.broadcast(stats)  # one row per column
-    raw_bin = F.ceil((F.col("x") - F.col("mn")) / F.col("w") - F.lit(0.5))
+    # One division of whole numbers, so that a whole value on an edge stays in the bin it closes.
+    spread = F.col("mx") - F.col("mn")
+    raw_bin = F.ceil(((F.col("x") - F.col("mn")) * (2 * (bins - 1)) - spread) / (2 * spread))
     binned = values.join(stats, "column_name").select(
         "column_name",
         F.when(F.col("nb") == 1, F.lit(0))

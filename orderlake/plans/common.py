@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,57 +64,23 @@ def read_silver_lake(spark: SparkSession, lake_path: str) -> Silver | None:
     return Silver(orders, sellers, products, customers)
 
 
-_SILVER_CACHE: dict[tuple[str, str], Silver] = {}
-
-
 def silver(spark: SparkSession, landing_dir: str) -> Silver:
     """Silver for a folder: the written Silver tables when the folder is a Silver
     lake, otherwise built from the landing feeds over all drops.
 
-    A build is persisted once per session and folder: the reports all start
-    from Silver, and persisting it (memory, then disk) avoids re-running the
-    deduplication shuffle for each. A lost executor's blocks are recomputed
-    from the lineage.
+    Nothing is kept between calls, so a report always sees what has landed, and its
+    column and date filters reach the scan. Several reports over the same data are best
+    run on a written Silver lake.
     """
-    key = (spark.sparkContext.applicationId, landing_dir)
-    if key not in _SILVER_CACHE:
-        written = read_silver_lake(spark, landing_dir)
-        if written is not None:
-            return written
-        built = build_silver(spark, landing_dir)
-        level = StorageLevel.MEMORY_AND_DISK
-        _SILVER_CACHE[key] = Silver(
-            built.orders.persist(level),
-            built.sellers.persist(level),
-            built.products.persist(level),
-            built.customers.persist(level),
-        )
-    return _SILVER_CACHE[key]
-
-
-_PROFILE_CACHE: dict[tuple[str, str], DataFrame] = {}
+    return read_silver_lake(spark, landing_dir) or build_silver(spark, landing_dir)
 
 
 def profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The customer profile over all drops, persisted once per session and landing folder."""
+    """The customer profile over all drops."""
     from orderlake.operators.customers import customer_profile
 
-    key = (spark.sparkContext.applicationId, landing_dir)
-    if key not in _PROFILE_CACHE:
-        s = silver(spark, landing_dir)
-        _PROFILE_CACHE[key] = customer_profile(s.customers, s.orders, s.sellers).persist(StorageLevel.MEMORY_AND_DISK)
-    return _PROFILE_CACHE[key]
-
-
-def release_silver(spark: SparkSession, landing_dir: str) -> None:
-    """Unpersist the cached Silver of ``landing_dir``."""
-    prof = _PROFILE_CACHE.pop((spark.sparkContext.applicationId, landing_dir), None)
-    if prof is not None:
-        prof.unpersist()
-    found = _SILVER_CACHE.pop((spark.sparkContext.applicationId, landing_dir), None)
-    if found:
-        for df in (found.orders, found.sellers, found.products, found.customers):
-            df.unpersist()
+    s = silver(spark, landing_dir)
+    return customer_profile(s.customers, s.orders, s.sellers)
 
 
 def run_stamp(spark: SparkSession, landing_dir: str) -> tuple[dt.date, dt.datetime]:
@@ -140,18 +105,3 @@ def scratch_lake(spark: SparkSession, label: str) -> str:
     """A new lake folder under the session's shared checkpoint folder."""
     base = require_checkpoint_dir(spark).rstrip("/")
     return f"{base}/orderlake-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def reset_session_caches(spark: SparkSession) -> None:
-    """Drop every persisted Silver, profile and model run of this session."""
-    from orderlake.plans import models
-
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _SILVER_CACHE if k[0] == app]:
-        release_silver(spark, key[1])
-    for key in [k for k in models._RUNS if k[0] == app]:
-        run = models._RUNS.pop(key)
-        for df in (run.split, run.scored):
-            df.unpersist()
-    for key in [k for k in models._LINEAR if k[0] == app]:
-        models._LINEAR.pop(key).rows.unpersist()

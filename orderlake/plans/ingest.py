@@ -105,8 +105,8 @@ def batch_guard_counts(
     """
     valid = cleaning.valid_orders(order_records, exclude_after_drop=False)
     firsts = cleaning.first_in_drop(valid)
-    sellers = F.broadcast(_first_qualifying_drop(cleaning.qualified_sellers(seller_records), "seller_id"))
-    products = F.broadcast(_first_qualifying_drop(cleaning.qualified_products(product_records), "product_id"))
+    sellers = _first_qualifying_drop(cleaning.qualified_sellers(seller_records), "seller_id")
+    products = _first_qualifying_drop(cleaning.qualified_products(product_records), "product_id")
     customers = _first_qualifying_drop(cleaning.qualified_customers(customer_records), "customer_id")
     joined = firsts.join(sellers, "seller_id", "left").join(products, "product_id", "left").join(customers, "customer_id", "left")
     d = F.col("drop_date")

@@ -195,8 +195,8 @@ def guards_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
         for n, k in (("sellers", "seller_id"), ("products", "product_id"), ("customers", "customer_id"))
     }
     joined = (
-        firsts.join(F.broadcast(since["seller_id"]), "seller_id", "left")
-        .join(F.broadcast(since["product_id"]), "product_id", "left")
+        firsts.join(since["seller_id"], "seller_id", "left")
+        .join(since["product_id"], "product_id", "left")
         .join(since["customer_id"], "customer_id", "left")
     )
     d = F.col("drop_date")

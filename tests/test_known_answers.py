@@ -202,3 +202,26 @@ def test_histogram_bins_constant_column_and_log_zeros(spark):
     assert bins[("b", 0)] == (5.0, 5.0, 3) and ("b", 1) not in bins
     logs = {r.bin: r.n for r in stats.log_histogram(df, ["c"], bins=2).collect()}
     assert logs == {0: 1, 1: 1}
+
+
+def test_histogram_edge_value_stays_in_the_bin_it_closes(spark):
+    df = spark.createDataFrame([(0,), (17,), (34,)], "a int")
+    filled = {r.bin for r in stats.histogram(df, ["a"], bins=30).collect() if r.n}
+    assert filled == {0, 14, 29}
+
+
+def test_reports_see_files_landed_by_others_and_keep_nothing_cached(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq
+
+    from orderlake.plans.customers import kpi_monthly
+
+    for name in ("seller_records", "product_records", "customer_records", "order_records"):
+        (tmp_path / name).mkdir()
+        table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet")
+        half = table.num_rows // 2 if name == "order_records" else table.num_rows
+        pq.write_table(table.slice(0, half), tmp_path / name / "first.parquet")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = kpi_monthly(spark, str(tmp_path)).count()
+    pq.write_table(table.slice(half), tmp_path / "order_records" / "second.parquet")
+    assert kpi_monthly(spark, str(tmp_path)).count() > before
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
