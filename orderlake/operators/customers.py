@@ -207,36 +207,19 @@ def kpi_monthly(orders: DataFrame, run_date: dt.date | str | None = None) -> Dat
     return out
 
 
-def approx_distinct_monthly(orders: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Monthly distinct orders and customers from HyperLogLog++ sketches.
+def approx_distinct_monthly(orders: DataFrame, log_buckets: int = 15) -> DataFrame:
+    """Monthly distinct orders and customers from HyperLogLog sketches of 2 ** ``log_buckets`` buckets.
 
-    Months whose estimate is below ``exact_below`` are recounted exactly (they
-    are small by definition), so small counts are exact and large ones carry
-    about ``rsd`` relative error. Revenue is exact.
+    Such a sketch keeps the hashes themselves while they are few, so counts of up to
+    a few hundred are exact; large ones carry a relative error of about 0.6 %.
+    Revenue is exact.
     """
-    month = F.date_format("order_date", "yyyy-MM").alias("year_month")
-    keyed = orders.select(month, "order_id", "customer_id", "total_amount")
-    est = keyed.groupBy("year_month").agg(
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets))
+    return orders.groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
+        distinct("order_id").alias("approx_orders"),
+        distinct("customer_id").alias("approx_customers"),
         money(F.sum("total_amount")).alias("total_revenue"),
     )
-    small = est.where((F.col("approx_orders") < exact_below) | (F.col("approx_customers") < exact_below)).select(
-        "year_month"
-    )
-    exact = (
-        keyed.join(F.broadcast(small), "year_month", "left_semi")
-        .groupBy("year_month")
-        .agg(F.countDistinct("order_id").alias("_o"), F.countDistinct("customer_id").alias("_c"))
-    )
-    return est.join(exact, "year_month", "left").select(
-        "year_month",
-        F.when(F.col("approx_orders") < exact_below, F.col("_o")).otherwise(F.col("approx_orders")).alias("approx_orders"),
-        F.when(F.col("approx_customers") < exact_below, F.col("_c"))
-        .otherwise(F.col("approx_customers"))
-        .alias("approx_customers"),
-        "total_revenue",
-    )
 
 
 def iqr_fence(df: DataFrame, column: str, k: float = 1.5) -> float | None:

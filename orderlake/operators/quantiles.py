@@ -1,143 +1,68 @@
 """Exact quantiles without gathering a column into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of the column in a
-single aggregation buffer, which does not scale to billions of customers.
-``exact_quantiles`` instead runs a distributed selection:
-
-1. one pass computes the count and approximate quantiles a little below and
-   above each wanted rank (``percentile_approx`` bounds the rank error by
-   n / accuracy, so these bracket the exact order statistics);
-2. one grouped pass counts the rows between brackets and the distinct values
-   inside them; only those bounded counts reach the driver;
-3. the driver walks the cumulative counts to the wanted order statistics.
-
-Quantiles interpolate linearly between order statistics at position
-(n - 1) p + 1 (R's default type 7). If a bracket misses its rank or holds
-too many distinct values the pass is repeated with a finer sketch. A column
-with few rows or few distinct values (estimated in the counting pass) skips
-the sketch: its distinct values and their counts are collected directly.
+Spark's exact ``percentile`` keeps every distinct value of a column in one
+aggregation buffer. ``exact_quantiles`` narrows instead: it counts the values in
+equal steps between the smallest and the largest one, keeps the step that holds
+the wanted rank, and repeats there until that step holds a single value. The
+counts reach the driver, at most ``STEPS`` for each rank, whatever the number of
+rows. The smallest and the largest value always part, so every pass narrows.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ACCURACIES = (10_000, 100_000, 1_000_000)
-
-
-def _segment(x: Column, intervals: list[tuple[float, float]]) -> Column:
-    """Even ids for the gaps between intervals, odd ids inside them."""
-    expr = None
-    for i, (lo, hi) in enumerate(intervals):
-        for cond, seg in ((x < F.lit(lo), 2 * i), (x <= F.lit(hi), 2 * i + 1)):
-            expr = F.when(cond, F.lit(seg)) if expr is None else expr.when(cond, F.lit(seg))
-    return expr.otherwise(F.lit(2 * len(intervals)))
-
-
-def _merge(intervals: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    merged: list[list[float]] = []
-    for lo, hi in sorted(intervals):
-        if merged and lo <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], hi)
-        else:
-            merged.append([lo, hi])
-    return [(a, b) for a, b in merged]
-
-
-def _small_domain(x: DataFrame, wanted: list[int], cap: int) -> dict | None:
-    """Order statistics from the distinct values and their counts, or None past ``cap`` values."""
-    rows = x.groupBy("x").agg(F.count(F.lit(1)).alias("c")).limit(cap + 1).collect()
-    if len(rows) > cap:
-        return None
-    rows.sort(key=lambda r: r.x)
-    found, start = {}, 0
-    for r in rows:
-        end = start + r.c
-        for k in wanted:
-            if start <= k < end:
-                found[k] = r.x
-        start = end
+STEPS = 2048
+
+
+def _step(low: float, high: float) -> Column:
+    """Which of the equal steps from ``low`` to ``high`` holds x; ``high`` itself is in the last one."""
+    share = (F.col("x") - F.lit(low)) / F.lit(high - low)
+    return F.when(F.col("x") == F.lit(high), STEPS - 1).otherwise(F.least(F.floor(share * (STEPS - 1)), F.lit(STEPS - 2)))
+
+
+def _narrowed(values: DataFrame, ranks: dict[int, tuple[float, float, int]]) -> dict[int, tuple[float, float, int]]:
+    """For each rank a smaller range that holds it; a range is its ends and the number of values below it."""
+    ranges = sorted({r for r in ranks.values() if r[0] < r[1]})
+    place = F.lit(None)
+    for i, (low, high, _) in enumerate(ranges):
+        place = F.when(F.col("x").between(low, high), F.struct(F.lit(i).alias("range"), _step(low, high).alias("step"))).otherwise(place)
+    counted = values.groupBy(place.alias("place")).agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
+    steps = sorted(counted.where("place IS NOT NULL").select("place.range", "low", "high", "n").collect())
+    found, at = dict(ranks), {i: below for i, (_, _, below) in enumerate(ranges)}
+    for i, low, high, n in steps:
+        for rank, now in ranks.items():
+            if now == ranges[i] and at[i] <= rank < at[i] + n:
+                found[rank] = (low, high, at[i])
+        at[i] += n
     return found
 
 
-def order_statistics(
-    df: DataFrame, column: str, ranks: list[int], n: int, max_slice: int = 100_000, distinct: int | None = None
-) -> dict:
-    """Values at 0-based ``ranks`` of the non-NULL ``column`` (n of them), exactly.
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    """Quantiles of the finite, non-NULL values of ``column``; None for each if there are none.
 
-    With few rows or few distinct values (``distinct``, an estimate) the
-    distinct values and their counts are collected directly; otherwise the
-    sketch-bracketed selection runs.
+    They interpolate linearly between the values around position (n - 1) p.
     """
-    x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    wanted = sorted(set(ranks))
-    if n <= max_slice or (distinct is not None and distinct <= max_slice // 2):
-        found = _small_domain(x, wanted, max_slice)
-        if found is not None:
-            return found
-    for accuracy in _ACCURACIES:
-        margin = 4.0 / accuracy + 1.0 / max(n, 1)
-        probs = []
-        for k in wanted:
-            p = k / (n - 1) if n > 1 else 0.0
-            probs += [max(0.0, p - margin), min(1.0, p + margin)]
-        approx = x.agg(F.percentile_approx("x", probs, accuracy).alias("q")).first().q
-        intervals = _merge([(approx[2 * i], approx[2 * i + 1]) for i in range(len(wanted))])
-        seg = _segment(F.col("x"), intervals)
-        grouped = (
-            x.groupBy(seg.alias("seg"), F.when(seg % 2 == 1, F.col("x")).alias("v"))
-            .agg(F.count(F.lit(1)).alias("c"))
-        )
-        cap = max_slice + 2 * len(intervals) + 1
-        rows = grouped.limit(cap + 1).collect()
-        if len(rows) > cap:
-            continue
-        rows.sort(key=lambda r: (r.seg, -math.inf if r.v is None else r.v))
-        found: dict[int, float] = {}
-        missed = False
-        start = 0
-        for r in rows:
-            end = start + r.c
-            for k in wanted:
-                if start <= k < end:
-                    if r.seg % 2 == 1:
-                        found[k] = r.v
-                    else:
-                        missed = True  # the rank fell between brackets: refine
-            start = end
-        if not missed and len(found) == len(wanted):
-            return found
-    # Last resort: Spark's exact percentile aggregate.
-    ps = [k / (n - 1) if n > 1 else 0.0 for k in wanted]
-    vals = x.agg(F.percentile("x", ps).alias("q")).first().q
-    return dict(zip(wanted, vals))
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], n: int | None = None) -> list[float | None]:
-    """Type-7 quantiles of the non-NULL values of ``column``; None for an empty column."""
-    distinct = None
-    if n is None:
-        row = df.where(F.col(column).isNotNull()).agg(
-            F.count(F.lit(1)).alias("n"), F.approx_count_distinct(column, 0.05).alias("d")
-        ).first()
-        n, distinct = row.n, row.d
-    if n == 0:
-        return [None for _ in probs]
-    positions = [(n - 1) * p for p in probs]
-    ranks = []
-    for pos in positions:
-        ranks += [int(math.floor(pos)), int(math.ceil(pos))]
-    stats = order_statistics(df, column, ranks, n, distinct=distinct)
-    out = []
-    for pos in positions:
-        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-        out.append(stats[lo] + (pos - lo) * (stats[hi] - stats[lo]))
-    return out
-
-
-def exact_median(df: DataFrame, column: str, n: int | None = None) -> float | None:
+    values = df.select(F.col(column).cast("double").alias("x")).where(F.abs("x") < math.inf)
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, low, high = values.agg(F.count("*"), F.min("x"), F.max("x")).first()
+        if not n:
+            return [None for _ in probs]
+        positions = [(n - 1) * p for p in probs]
+        ranks = {rank: (low, high, 0) for p in positions for rank in (math.floor(p), math.ceil(p))}
+        while any(low < high for low, high, _ in ranks.values()):
+            ranks = _narrowed(values, ranks)
+    finally:
+        values.unpersist()
+    value = lambda rank: ranks[rank][0]
+    return [value(math.floor(p)) + (p - math.floor(p)) * (value(math.ceil(p)) - value(math.floor(p))) for p in positions]
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
     """Median (mean of the two middle values for an even count)."""
-    return exact_quantiles(df, column, [0.5], n)[0]
+    return exact_quantiles(df, column, [0.5])[0]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import customers as ops
 from orderlake.plans.common import profile, run_stamp, silver
 from orderlake.plans.sql_text import with_silver
+from orderlake.session import require_checkpoint_dir
 
 
 def customer_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ FROM silver_orders GROUP BY 1
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Monthly distinct orders and customers from sketches, small months exact."""
+    """Monthly distinct orders and customers from sketches."""
     return ops.approx_distinct_monthly(silver(spark, landing_dir).orders)
 
 
@@ -172,14 +173,21 @@ WHERE rk <= 10
 )
 
 
+def _spend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """`customer_id` and `total_spend` of every customer, kept for the two passes that a sketched limit takes."""
+    require_checkpoint_dir(spark)
+    s = silver(spark, landing_dir)
+    return ops.profile_base(s.customers, s.orders, s.sellers).select("customer_id", "total_spend").checkpoint()
+
+
 def approx_spend_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Total-spend outliers with sketch quartiles, for very large customer bases."""
-    return ops.approx_spend_outliers(profile(spark, landing_dir))
+    return ops.approx_spend_outliers(_spend(spark, landing_dir))
 
 
 def approx_high_value_flag(spark: SparkSession, landing_dir: str) -> DataFrame:
     """High-value flag with a sketch median, for very large customer bases."""
-    return ops.approx_high_value_flag(profile(spark, landing_dir))
+    return ops.approx_high_value_flag(_spend(spark, landing_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -106,20 +106,19 @@ def test_median_and_quartiles(spark):
     assert exact_quantiles(q, "x", [0.25, 0.75]) == [1.75, 4.75]
 
 
-def test_quantiles_through_the_sketch_path(spark):
-    import random
-
-    rnd = random.Random(7)
-    values = [round(rnd.lognormvariate(3, 1), 2) for _ in range(3000)] + [0.0] * 1000
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    from orderlake.operators import quantiles as Q
-
-    n = len(values)
-    ranks = sorted({int(math.floor((n - 1) * p)) for p in probs} | {int(math.ceil((n - 1) * p)) for p in probs})
-    got = Q.order_statistics(df, "x", ranks, n, max_slice=50)
-    ordered = sorted(values)
-    assert all(got[k] == ordered[k] for k in ranks)
+def test_quantiles_of_many_tied_and_skewed_values(spark):
+    rows = spark.range(150_000).select(
+        F.when(F.col("id") % 4 == 0, 0.0).when(F.col("id") == 1, 1e15).when(F.col("id") % 1000 == 2, None)
+        .otherwise(F.round(F.exp(F.randn(7) * 3), 9)).alias("x")
+    ).checkpoint()
+    ordered = sorted(r.x for r in rows.where("x IS NOT NULL").collect())
+    assert len(set(ordered)) > 100_000
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    for p, got in zip(probs, exact_quantiles(rows, "x", probs), strict=True):
+        at = (len(ordered) - 1) * p
+        low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+        assert got == low + (at - math.floor(at)) * (high - low)
+    assert exact_quantiles(rows.where("x < 0"), "x", [0.5]) == [None]
 
 
 def test_iqr_outliers_and_top_countries(spark):
