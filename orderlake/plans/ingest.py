@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from orderlake.operators import cleaning
 from orderlake.plans.common import scratch_lake, silver
@@ -37,16 +35,6 @@ def _previous_day(day: str) -> str:
     return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the file listing
-        return df
-    except AnalysisException:
-        return None
-
-
 # ------------------------------------------------------------------ bronze
 
 
@@ -155,97 +143,93 @@ BATCH_GUARDS_SQL = with_silver("SELECT * FROM guards", GUARDS_CTE)
 # ------------------------------------------------------------ daily ingest
 
 
-def daily_batch(order_records: DataFrame, sellers: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders of one drop: valid (dated after the drop included), first copy per order, keys enforced."""
-    valid = cleaning.valid_orders(order_records, exclude_after_drop=False)
-    firsts = cleaning.first_in_drop(valid)
-    return cleaning.enforce_keys(firsts, sellers, products, customers).select(*cleaning.ORDER_COLUMNS)
-
-
-def check_guards(order_records: DataFrame, kept: DataFrame, day: str) -> dict[str, int]:
-    """Evaluate the three guards of a drop; raise ``BatchGuardError`` when one fails."""
-    firsts = cleaning.first_in_drop(cleaning.valid_orders(order_records, exclude_after_drop=False))
-    row = firsts.agg(
-        F.count(F.lit(1)).alias("n_valid"), F.count_if(F.col("order_date") > F.lit(day).cast("date")).alias("n_future")
-    ).first()
-    n_loaded = kept.count()
-    counts = {"n_valid": row.n_valid, "n_future": row.n_future, "n_loaded": n_loaded}
-    if row.n_valid == 0:
+def check_guards(firsts: DataFrame, n_loaded: int, day: str) -> int:
+    """Raise ``BatchGuardError`` when a guard of the drop fails; returns the number of valid orders.
+
+    ``firsts`` are the drop's valid orders, one row each, and ``n_loaded`` of them pass the key check.
+    """
+    future = F.count_if(F.col("order_date") > F.lit(day).cast("date"))
+    n_valid, n_future = firsts.agg(F.count("*"), future).first()
+    if n_valid == 0:
         raise BatchGuardError(f"drop {day}: no valid order")
-    if row.n_future > 0:
-        raise BatchGuardError(f"drop {day}: {row.n_future} order(s) dated after the drop")
+    if n_future > 0:
+        raise BatchGuardError(f"drop {day}: {n_future} order(s) dated after the drop")
     if n_loaded == 0:
         raise BatchGuardError(f"drop {day}: no order survives the key check")
-    return counts
+    return n_valid
 
 
-def _dimensions_as_of(spark: SparkSession, bronze_path: str, lake_path: str, day: str):
-    """Silver dimensions as of drop ``day`` (checkpointed), and the envelopes read for them."""
-    state = read_existing(spark, f"{lake_path}/dimensions_as_of")
-    as_of = state.first()[0] if state is not None else None
-    envelopes = spark.read.schema(bronze.ENVELOPE_SCHEMA).json(bronze_path)
-    incremental = as_of is not None and as_of <= day
-    lower = F.col("drop_date") > F.lit(as_of) if incremental else F.lit(True)
-    recent = envelopes.where(lower & (F.col("drop_date") <= day))
+def _merged_up_to(spark: SparkSession, lake_path: str, day: str) -> str | None:
+    """The drop before ``day`` up to which the lake's dimensions are complete; None if they must be rebuilt."""
+    state = lake.read_existing(spark, f"{lake_path}/dimensions_as_of")
+    as_of = state and state.first()[0]
+    return as_of if as_of and as_of < day else None
+
+
+def _stage_dimensions(spark: SparkSession, bronze_path: str, lake_path: str, day: str) -> dict[str, DataFrame]:
+    """Silver dimensions as of drop ``day``, staged."""
+    since = _merged_up_to(spark, lake_path, day)
+    envelopes = bronze.read_envelopes(spark, bronze_path).where(F.col("drop_date") <= day)
+    if since:
+        envelopes = envelopes.where(F.col("drop_date") > since)
     dims = {}
-    for kind in ("sellers", "products", "customers"):
-        existing = read_existing(spark, f"{lake_path}/{kind}") if incremental else None
-        merged = merge_dimension(existing, bronze.unpack(recent, kind), kind)
-        # Materialise before the table it was read from is replaced.
-        dims[kind] = merged.checkpoint(eager=True)
-    return dims, recent
+    for kind in DIMENSIONS:
+        existing = lake.read_existing(spark, f"{lake_path}/{kind}") if since else None
+        dims[kind] = lake.stage(merge_dimension(existing, bronze.unpack(envelopes, kind), kind), lake_path, kind)
+    return dims
+
+
+def _stage_orders(
+    spark: SparkSession, lake_path: str, fresh: DataFrame, superseded: DataFrame, cleared: tuple[dt.date, ...] = ()
+) -> list[dt.date]:
+    """Stage the new contents of all order dates that change, and return these dates.
+
+    ``fresh`` rows come in. Rows of orders in ``superseded`` go, whatever their date, and so
+    do all rows of the ``cleared`` dates.
+    """
+    dates = fresh.select("order_date")
+    existing = lake.read_existing(spark, f"{lake_path}/orders")
+    if existing is not None:
+        ids = superseded.select("order_id")
+        dates = dates.union(existing.join(ids, "order_id", "left_semi").select("order_date"))
+    touched = sorted({r[0] for r in dates.distinct().collect()} | {*cleared})
+    if existing is not None:
+        others = existing.where(F.col("order_date").isin([d for d in touched if d not in cleared]))
+        fresh = fresh.unionByName(others.select(*cleaning.ORDER_COLUMNS).join(ids, "order_id", "left_anti"))
+    lake.stage(fresh, lake_path, "orders")
+    return touched
 
 
 def run_daily_ingest(spark: SparkSession, bronze_path: str, lake_path: str, day: str) -> dict[str, int]:
     """Bronze to Silver for drop ``day``: guard, reload the orders, replace the dimensions.
 
-    Orders of the drop replace the ``order_date = day`` partition; kept orders
-    dated other days replace their earlier versions in those partitions.
-    Dimensions are the Silver dimensions of the previous run merged with the
-    envelopes landed since (only those envelopes are read); without a
-    previous run, or when rerunning an older drop, they are rebuilt from every
-    envelope up to ``day``. Returns row counts read, cleaned and loaded per
-    entity and writes them to an audit table.
+    The kept orders replace everything dated ``day`` and all earlier versions of themselves.
+    The dimensions of an earlier run are merged with the envelopes landed since; without
+    one, and when ``day`` has been run before, they are rebuilt from all envelopes up to
+    ``day``, so that corrected ones take effect. The tables change together, after the guards.
+
+    Returns how many records of the drop were read and cleaned, and how many rows each
+    table got (for orders: how many were kept), and writes these counts to an audit table.
     """
-    env = bronze.read_envelopes(spark, bronze_path, [day])
-    orders_in = bronze.unpack(env, "orders").persist(StorageLevel.MEMORY_AND_DISK)
-    dims, history = _dimensions_as_of(spark, bronze_path, lake_path, day)
-    sellers, products, customers = dims["sellers"], dims["products"], dims["customers"]
-    kept = daily_batch(orders_in, sellers, products, customers).persist(StorageLevel.MEMORY_AND_DISK)
-    guards = check_guards(orders_in, kept, day)
-
-    orders_path = f"{lake_path}/orders"
-    touched = sorted({str(r[0]) for r in kept.select("order_date").distinct().collect()} | {day})
-    existing = read_existing(spark, orders_path)
-    new_rows = kept
-    if existing is not None:
-        others = existing.select(*cleaning.ORDER_COLUMNS).where(
-            F.col("order_date").isin(*[dt.date.fromisoformat(t) for t in touched])
-            & (F.col("order_date") != F.lit(day).cast("date"))
-        )
-        new_rows = kept.unionByName(others.join(kept.select("order_id"), "order_id", "left_anti"))
-    # Materialise before overwriting partitions of the table the rows were read from.
-    new_rows = new_rows.checkpoint(eager=True)
-    lake.reload_dates(spark, new_rows, orders_path, "order_date", touched)
-    for kind, df in dims.items():
-        lake.replace_table(df, f"{lake_path}/{kind}")
-    lake.replace_table(spark.createDataFrame([(day,)], "as_of string"), f"{lake_path}/dimensions_as_of")
-    counts = {
-        "orders_read": orders_in.count(),
-        "orders_cleaned": guards["n_valid"],
-        "orders_loaded": kept.count(),
-        **guards,
-        "sellers_loaded": sellers.count(),
-        "products_loaded": products.count(),
-        "customers_loaded": customers.count(),
-        "sellers_read": bronze.unpack(history, "sellers").count(),
-        "products_read": bronze.unpack(history, "products").count(),
-        "customers_read": bronze.unpack(history, "customers").count(),
-    }
-    audit = spark.createDataFrame(
-        [(name.split("_")[0], name.split("_")[1], int(v), dt.date.fromisoformat(day)) for name, v in counts.items() if "_" in name and name.split("_")[0] in ("orders", "sellers", "products", "customers")],
-        "entity string, stage string, n_rows long, drop_date date",
-    )
+    lake.finish_change(spark, lake_path)
+    envelope = bronze.read_envelopes(spark, bronze_path, [day])
+    records = {kind: bronze.unpack(envelope, kind) for kind in bronze.ENTITIES}
+    dims = _stage_dimensions(spark, bronze_path, lake_path, day)
+    firsts = cleaning.first_in_drop(cleaning.valid_orders(records["orders"], exclude_after_drop=False))
+    kept = cleaning.enforce_keys(firsts, dims["sellers"], dims["products"], dims["customers"])
+    kept = lake.stage(kept.select(*cleaning.ORDER_COLUMNS), lake_path, "kept")
+    counts = {f"{kind}_read": df.count() for kind, df in records.items()}
+    counts["orders_loaded"] = kept.count()
+    counts["orders_cleaned"] = check_guards(firsts, counts["orders_loaded"], day)
+    for kind, (key, _, qualify, _) in DIMENSIONS.items():
+        counts[f"{kind}_cleaned"] = qualify(records[kind]).select(key).distinct().count()
+        counts[f"{kind}_loaded"] = dims[kind].count()
+
+    dates = _stage_orders(spark, lake_path, kept, kept, (dt.date.fromisoformat(day),))
+    lake.stage(spark.createDataFrame([(day,)], "as_of string"), lake_path, "dimensions_as_of")
+    lake.change_together(spark, lake_path, [*DIMENSIONS, "dimensions_as_of"], dates)
+    audit = [(*name.split("_"), n, dt.date.fromisoformat(day)) for name, n in counts.items()]
+    audit = spark.createDataFrame(audit, "entity string, stage string, n_rows long, drop_date date")
     lake.overwrite_partitions(audit, f"{lake_path}/audit", "drop_date")
     return counts
 
@@ -260,24 +244,20 @@ def _max_passed_drop(spark: SparkSession, landing_dir: str) -> str:
 def bronze_to_silver_daily(spark: SparkSession, landing_dir: str, day: str | None = None, lake_path: str | None = None) -> DataFrame:
     """Daily ingest of drop ``day`` (default: the latest drop that passes its guards).
 
-    Lands the envelopes up to ``day`` in a Bronze store inside ``lake_path``,
-    runs the ingest and returns the Silver orders it loaded for that drop.
+    Lands the drop's envelope, and the dimension records that the lake's dimensions lack, in
+    a Bronze store inside ``lake_path``, runs the ingest and returns the orders it loaded.
     """
     day = day or _max_passed_drop(spark, landing_dir)
     lake_path = lake_path or scratch_lake(spark, "daily")
-    bronze_path = f"{lake_path}/bronze"
-    feeds = _feeds(spark, landing_dir)
-    feeds = {k: v.where(F.col("drop_date") <= day) for k, v in feeds.items()}
-    bronze.write_envelopes(bronze.envelope_slices(feeds), bronze_path)
-    run_daily_ingest(spark, bronze_path, f"{lake_path}/silver", day)
-    loaded = spark.read.parquet(f"{lake_path}/silver/orders").select(*cleaning.ORDER_COLUMNS)
-    return loaded.join(
-        cleaning.first_in_drop(
-            cleaning.valid_orders(feeds["order_records"].where(F.col("drop_date") == day), exclude_after_drop=False)
-        ).select("order_id"),
-        "order_id",
-        "left_semi",
-    )
+    bronze_path, silver_path = f"{lake_path}/bronze", f"{lake_path}/silver"
+    lake.finish_change(spark, silver_path)
+    earlier = F.col("drop_date").between(_merged_up_to(spark, silver_path, day) or "", _previous_day(day))
+    dimensions = {feed: landing.read_feed(spark, landing_dir, feed).where(earlier) for _, feed, _, _ in DIMENSIONS.values()}
+    bronze.write_envelopes(bronze.envelope_slices(dimensions), bronze_path)
+    land_bronze(spark, landing_dir, bronze_path, [day])
+    run_daily_ingest(spark, bronze_path, silver_path, day)
+    loaded = spark.read.parquet(f"{silver_path}/orders").select(*cleaning.ORDER_COLUMNS)
+    return loaded.join(spark.read.parquet(f"{silver_path}/staged/kept").select("order_id"), "order_id", "left_semi")
 
 
 BRONZE_TO_SILVER_DAILY_SQL = with_silver(
@@ -299,7 +279,6 @@ DIMENSIONS = {
     "products": ("product_id", landing.PRODUCT_RECORDS, cleaning.qualified_products, cleaning.PRODUCT_COLUMNS),
     "customers": ("customer_id", landing.CUSTOMER_RECORDS, cleaning.qualified_customers, cleaning.CUSTOMER_COLUMNS),
 }
-PENDING_COLUMNS = cleaning.ORDER_COLUMNS
 
 
 def merge_dimension(existing: DataFrame | None, records: DataFrame, kind: str) -> DataFrame:
@@ -323,56 +302,31 @@ def merge_drops(
     dimension record up to ``last_drop`` is. Records of the merged drops
     supersede earlier versions of their orders. Only the order dates that
     change are rewritten, and merging the same drops again changes nothing.
+    All tables change together: after a stop, the next merge finds them as they
+    were or completes the change.
     """
-
-    fresh_state = read_existing(spark, f"{lake_path}/pending") is None
-
-    def in_range(df: DataFrame, dims: bool) -> DataFrame:
-        df = df.where(F.col("drop_date") <= last_drop)
-        if first_drop is not None and not (dims and fresh_state):
-            df = df.where(F.col("drop_date") >= first_drop)
-        return df
-
+    lake.finish_change(spark, lake_path)
+    pending = lake.read_existing(spark, f"{lake_path}/pending")
+    upto = F.col("drop_date") <= last_drop
+    merged = upto if first_drop is None else upto & (F.col("drop_date") >= first_drop)
     dims = {}
-    for kind, (key, feed, _, columns) in DIMENSIONS.items():
-        path = f"{lake_path}/{kind}"
-        merged = merge_dimension(read_existing(spark, path), in_range(landing.read_feed(spark, landing_dir, feed), True), kind)
-        dims[kind] = merged.checkpoint(eager=True)
-    for kind, df in dims.items():
-        lake.replace_table(df, f"{lake_path}/{kind}")
-
-    records = in_range(landing.order_records(spark, landing_dir), False)
-    winners = cleaning.winning_valid_orders(records).select(*cleaning.ORDER_COLUMNS)
-    winners = winners.checkpoint(eager=True)
-    pending = read_existing(spark, f"{lake_path}/pending")
-    candidates = winners
+    for kind, (_, feed, _, _) in DIMENSIONS.items():
+        records = landing.read_feed(spark, landing_dir, feed).where(upto if pending is None else merged)
+        existing = lake.read_existing(spark, f"{lake_path}/{kind}")
+        dims[kind] = lake.stage(merge_dimension(existing, records, kind), lake_path, kind)
+
+    candidates = cleaning.winning_valid_orders(landing.order_records(spark, landing_dir).where(merged))
+    candidates = candidates.select(F.lit(True).alias("landed"), *cleaning.ORDER_COLUMNS)
     if pending is not None:
-        candidates = winners.unionByName(pending.select(*PENDING_COLUMNS).join(winners.select("order_id"), "order_id", "left_anti"))
+        waiting = pending.select(F.lit(False).alias("landed"), *cleaning.ORDER_COLUMNS)
+        row = F.max(F.struct("landed", *cleaning.ORDER_COLUMNS)).alias("row")
+        candidates = candidates.unionByName(waiting).groupBy("order_id").agg(row).select("row.*")
     flagged = cleaning.with_key_flags(candidates, dims["sellers"], dims["products"], dims["customers"])
+    flagged = lake.stage(flagged, lake_path, "candidates")
     passes = F.col("has_seller") & F.col("has_product") & F.col("has_customer")
-    flagged = flagged.checkpoint(eager=True)
-    inserted = flagged.where(passes).select(*cleaning.ORDER_COLUMNS)
-    still_pending = flagged.where(~passes).select(*PENDING_COLUMNS)
-
-    orders_path = f"{lake_path}/orders"
-    existing = read_existing(spark, orders_path)
-    if existing is None:
-        lake.overwrite_partitions(inserted, orders_path)
-    else:
-        existing = existing.select(*cleaning.ORDER_COLUMNS)
-        replaced = existing.join(winners.select("order_id"), "order_id", "left_semi")
-        touched_df = replaced.select("order_date").unionByName(inserted.select("order_date")).distinct()
-        touched = [r[0] for r in touched_df.collect()]
-        if touched:
-            kept_old = existing.where(F.col("order_date").isin(*touched)).join(winners.select("order_id"), "order_id", "left_anti")
-            content = kept_old.unionByName(inserted).checkpoint(eager=True)
-            present = {r[0] for r in content.select("order_date").distinct().collect()}
-            if present:
-                lake.overwrite_partitions(content, orders_path)
-            emptied = [d for d in touched if d not in present]
-            if emptied:
-                lake.reload_dates(spark, content.limit(0), orders_path, "order_date", emptied)
-    lake.replace_table(still_pending, f"{lake_path}/pending")
+    dates = _stage_orders(spark, lake_path, flagged.where(passes).select(*cleaning.ORDER_COLUMNS), flagged.where("landed"))
+    lake.stage(flagged.where(~passes).select(*cleaning.ORDER_COLUMNS), lake_path, "pending")
+    lake.change_together(spark, lake_path, [*DIMENSIONS, "pending"], dates)
 
 
 def _drops(spark: SparkSession, landing_dir: str) -> list[str]:
@@ -429,7 +383,7 @@ def dimension_merge_incremental(spark: SparkSession, landing_dir: str, day: str
         records = landing.read_feed(spark, landing_dir, feed)
         before = merge_dimension(None, records.where(F.col("drop_date") < day), kind)
         lake.replace_table(before, f"{lake_path}/{kind}")
-        merged = merge_dimension(read_existing(spark, f"{lake_path}/{kind}"), records.where(F.col("drop_date") == day), kind)
+        merged = merge_dimension(lake.read_existing(spark, f"{lake_path}/{kind}"), records.where(F.col("drop_date") == day), kind)
         merged = merged.checkpoint(eager=True)
         lake.replace_table(merged, f"{lake_path}/{kind}")
     return spark.read.parquet(f"{lake_path}/customers").select(*cleaning.CUSTOMER_COLUMNS)

@@ -1,19 +1,21 @@
 """Bronze envelope store: each drop date's raw records as JSON text.
 
-An envelope is the folder ``drop_date=<date>`` of a JSON dataset. Each line
-holds one slice of one entity's records, in landing order, every field kept
-as text. Slices hold the records whose ``landing_seq`` falls in one block of
-``slice_size`` positions, so no line (and no task building it) grows with a
-whole day's volume. Rewriting a date replaces that folder only.
+An envelope is the folder ``drop_date=<date>`` of a JSON dataset, with one folder
+in it for each entity. Each line holds one slice of one entity's records, in landing
+order, every field kept as text. Slices hold the records whose ``landing_seq`` falls in
+one block of ``slice_size`` positions, so no line (and no task building it) grows with a
+whole day's volume. Rewriting a date replaces the entities that are written, no others.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.sources.landing import RECORD_FIELDS
+from orderlake.sources.landing import RECORD_FIELDS, SCHEMAS
 
 ENTITIES = {
     "orders": "order_records",
@@ -40,34 +42,30 @@ ENVELOPE_SCHEMA = T.StructType(
 
 
 def envelope_slices(feeds: dict[str, DataFrame], slice_size: int = 50_000) -> DataFrame:
-    """Pack records into envelope slices: one row per (drop_date, entity, slice)."""
+    """Pack the records of the given feeds into envelope slices: one row per drop date, entity and slice.
+
+    Every drop date also gets an empty slice of each of these entities, which replaces what
+    an earlier envelope of that date held.
+    """
+    dates = reduce(DataFrame.union, [df.select("drop_date") for df in feeds.values()]).distinct()
     parts = []
     for entity, feed in ENTITIES.items():
-        df = feeds[feed]
-        rec = F.struct(F.col("landing_seq"), *[F.col(c).cast("string").alias(c) for c in RECORD_FIELDS[feed]])
-        packed = df.groupBy("drop_date", F.floor(F.col("landing_seq") / slice_size).alias("slice")).agg(
-            F.sort_array(F.collect_list(rec)).alias("records")
-        )
-        cols = [F.lit(entity).alias("entity")]
-        for other, other_feed in ENTITIES.items():
-            if other == entity:
-                cols.append(F.col("records").alias(other))
-            else:
-                cols.append(F.lit(None).cast(T.ArrayType(_record_type(other_feed))).alias(other))
-        parts.append(packed.select(F.col("slice").cast("long"), *cols, "drop_date"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if feed not in feeds:
+            continue
+        record = F.struct(F.col("landing_seq"), *[F.col(c).cast("string").alias(c) for c in RECORD_FIELDS[feed]])
+        block = F.floor(F.col("landing_seq") / slice_size).cast("long").alias("slice")
+        packed = feeds[feed].groupBy("drop_date", block).agg(F.sort_array(F.collect_list(record)).alias(entity))
+        parts += [df.withColumn("entity", F.lit(entity)) for df in (packed, dates)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def write_envelopes(slices: DataFrame, path: str) -> None:
-    """Write envelopes partitioned by drop date; only the dates present are replaced."""
+    """Write envelopes; only the drop dates and entities present are replaced."""
     (
-        slices.hint("rebalance", "drop_date")
+        slices.hint("rebalance", "drop_date", "entity")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("drop_date")
+        .partitionBy("drop_date", "entity")
         .json(path)
     )
 
@@ -94,4 +92,5 @@ def unpack(envelopes: DataFrame, entity: str) -> DataFrame:
     """The records of one entity as a flat DataFrame with ``drop_date``, in landing order per slice."""
     feed = ENTITIES[entity]
     rows = envelopes.where(F.col("entity") == entity).select("drop_date", F.explode(entity).alias("r"))
-    return rows.select("r.landing_seq", "drop_date", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS[feed]])
+    fields = [F.col(f"r.{c}").cast(SCHEMAS[feed][c].dataType).alias(c) for c in RECORD_FIELDS[feed]]
+    return rows.select("r.landing_seq", "drop_date", *fields)

@@ -7,6 +7,8 @@
 * ``overwrite_partitions`` replaces exactly the partitions present in the
   new rows (dynamic partition overwrite); an empty frame changes nothing.
 * ``replace_table`` replaces a whole unpartitioned table.
+* ``change_together`` changes several tables so that a job stopped at any point
+  leaves either the old state or a change that ``finish_change`` completes.
 
 Tables are registered in the session catalog under a name derived from their
 location so that partition overwrites go through Spark SQL.
@@ -17,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +79,61 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def stage(df: DataFrame, lake_path: str, name: str) -> DataFrame:
+    """Write ``df`` to the lake's staging folder, where the change before it has left its rows, and read it back."""
+    path = f"{lake_path}/staged/{name}"
+    replace_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _log_change(spark: SparkSession, lake_path: str, number: int, tables: list[str], dates: list[str], done: bool) -> None:
+    names = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+    row = spark.range(1).select(
+        F.lit(number).cast("long").alias("number"),
+        names(tables).alias("tables"),
+        names(dates).alias("dates"),
+        F.lit(done).alias("done"),
+    )
+    row.coalesce(1).write.mode("append").parquet(f"{lake_path}/changes")
+
+
+def _last_change(spark: SparkSession, lake_path: str):
+    log = read_existing(spark, f"{lake_path}/changes")
+    return log and log.orderBy(F.desc("number"), F.desc("done")).first()
+
+
+def change_together(spark: SparkSession, lake_path: str, tables: list[str], dates: list[dt.date]) -> None:
+    """Replace ``tables`` and the ``dates`` of the orders table by their staged rows, all or none."""
+    last = _last_change(spark, lake_path)
+    _log_change(spark, lake_path, last.number + 1 if last else 0, tables, [str(d) for d in dates], False)
+    finish_change(spark, lake_path)
+
+
+def finish_change(spark: SparkSession, lake_path: str) -> None:
+    """Apply the staged rows of a change that was logged and not completed; repeating it does no harm."""
+    last = _last_change(spark, lake_path)
+    if not last or last.done:
+        return
+    for name in last.tables:
+        replace_table(spark.read.parquet(f"{lake_path}/staged/{name}"), f"{lake_path}/{name}")
+    orders = spark.read.parquet(f"{lake_path}/staged/orders")
+    overwrite_partitions(orders, f"{lake_path}/orders")
+    filled = {str(r[0]) for r in orders.select("order_date").distinct().collect()}
+    emptied = [d for d in last.dates if d not in filled]
+    reload_dates(spark, orders.limit(0), f"{lake_path}/orders", "order_date", emptied)
+    _log_change(spark, lake_path, last.number, last.tables, last.dates, True)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

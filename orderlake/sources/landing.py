@@ -79,8 +79,8 @@ SCHEMAS = {
     CUSTOMER_RECORDS: CUSTOMER_RECORD_SCHEMA,
 }
 
-# Text columns of each feed, in landing layout, as carried by a Bronze envelope.
-RECORD_FIELDS = {name: [f.name for f in schema.fields if f.name not in ("landing_seq", "drop_date", "landed_at")]
+# Fields of each feed, in landing layout, that a Bronze envelope carries as text.
+RECORD_FIELDS = {name: [f.name for f in schema.fields if f.name not in ("landing_seq", "drop_date")]
                  for name, schema in SCHEMAS.items()}
 
 

@@ -55,9 +55,7 @@ class StreamLayout:
 
 
 def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    from orderlake.plans.ingest import read_existing
-
-    return read_existing(spark, path)
+    return lake.read_existing(spark, path)
 
 
 def upsert_by_key(path: str, keys: list[str], buckets: int = BUCKETS):

@@ -1,9 +1,11 @@
 """Writing jobs: envelopes, daily ingest, merges, backfill and reloads against their reference SQL."""
 
+import datetime as dt
+
 import pytest
 
 from orderlake.plans import ingest
-from orderlake.sources import bronze
+from orderlake.sources import bronze, landing
 from tests.compare import compare, data_dir, duckdb_for
 
 JOBS = [
@@ -51,19 +53,83 @@ def test_envelope_round_trip_keeps_records_and_order(spark, tmp_path):
     path = str(tmp_path / "bronze")
     ingest.land_bronze(spark, folder, path)
     env = bronze.read_envelopes(spark, path)
-    back = bronze.unpack(env, "sellers").orderBy("landing_seq")
-    original = spark.read.parquet(f"{folder}/seller_records.parquet").select(*back.columns).orderBy("landing_seq")
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in original.collect()]
+    for entity, feed in bronze.ENTITIES.items():
+        back = bronze.unpack(env, entity).orderBy("landing_seq")
+        original = spark.read.parquet(f"{folder}/{feed}.parquet")
+        assert {*back.columns} == {*original.columns}
+        assert back.collect() == original.select(*back.columns).orderBy("landing_seq").collect()
     with pytest.raises(bronze.MissingEnvelopeError):
         bronze.read_envelopes(spark, path, ["1999-01-01"])
 
 
-def test_daily_rerun_is_idempotent(spark, tmp_path):
-    folder = data_dir("sf0.001")
-    lake = str(tmp_path / "lake")
-    first = sorted(map(tuple, ingest.bronze_to_silver_daily(spark, folder, lake_path=lake).collect()))
-    again = sorted(map(tuple, ingest.bronze_to_silver_daily(spark, folder, lake_path=lake).collect()))
-    assert first == again
+def tables_of(spark, lake, *names):
+    read = lambda name: spark.read.parquet(f"{lake}/{name}")
+    return {name: sorted(map(str, read(name).select(*sorted(read(name).columns)).collect())) for name in names}
+
+
+def land(spark, folder, orders, customers):
+    """Write made-up feeds: orders as (drop, id, customer, date), customers as (drop, id, city)."""
+    rows = {
+        "order_records": [
+            (i, drop, dt.datetime(2024, 1, 9), order, "s1", customer, "p1", "1", "5.00", "5.00", "Delivered", day)
+            for i, (drop, order, customer, day) in enumerate(orders)
+        ],
+        "seller_records": [(100, "2024-01-01", "s1", "Shop", "France", "2020-01-01")],
+        "product_records": [(101, "2024-01-01", "p1", "Cup", "Home", "5.00")],
+        "customer_records": [
+            (200 + i, drop, customer, f"{customer}@example.org", city, "2020-01-01")
+            for i, (drop, customer, city) in enumerate(customers)
+        ],
+    }
+    for name, found in rows.items():
+        spark.createDataFrame(found, landing.SCHEMAS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_merge_stopped_between_tables_is_completed(spark, tmp_path, monkeypatch):
+    folder, whole, stopped = (str(tmp_path / name) for name in ("landing", "whole", "stopped"))
+    before, last = "2024-01-02", "2024-01-03"
+    # o1 moves to a later date, and o2 waits for its customer.
+    orders = [(before, "o1", "c1", before), (before, "o2", "c2", before), (before, "o3", "c1", before), (last, "o1", "c1", last)]
+    land(spark, folder, orders, [(before, "c1", "Lyon"), (last, "c2", "Nice")])
+    for path in (whole, stopped):
+        ingest.merge_drops(spark, folder, path, None, before)
+    ingest.merge_drops(spark, folder, whole, last, last)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ingest.lake, "overwrite_partitions", stop)
+        ingest.merge_drops(spark, folder, stopped, last, last)
+    ingest.merge_drops(spark, folder, stopped, last, last)
+    names = ("orders", "sellers", "products", "customers", "pending")
+    assert tables_of(spark, stopped, *names) == tables_of(spark, whole, *names)
+    stored = spark.read.parquet(f"{stopped}/orders").orderBy("order_id").collect()
+    assert [(r.order_id, str(r.order_date)) for r in stored] == [("o1", last), ("o2", before), ("o3", before)]
+
+
+def test_daily_rerun_repeats_all_tables_and_takes_corrections(spark, tmp_path):
+    folder, path = str(tmp_path / "landing"), str(tmp_path / "lake")
+    first, second = "2024-01-02", "2024-01-03"
+    orders = [(first, "o1", "c1", first), (first, "o2", "c1", first), (second, "o1", "c1", second), (second, "o2", "c9", second)]
+    land(spark, folder, orders, [(first, "c1", "Lyon"), (second, "c1", "Nice")])
+    ingest.bronze_to_silver_daily(spark, folder, first, path)
+    loaded = ingest.bronze_to_silver_daily(spark, folder, second, path).collect()
+    # o1 moved to the later date; o2 was not kept again, so its earlier row stays and isn't returned.
+    assert [(r.order_id, str(r.order_date)) for r in loaded] == [("o1", second)]
+    silver = f"{path}/silver"
+    stored = spark.read.parquet(f"{silver}/orders").orderBy("order_id").collect()
+    assert [(r.order_id, str(r.order_date)) for r in stored] == [("o1", second), ("o2", first)]
+
+    names = ("orders", "sellers", "products", "customers", "audit")
+    before = tables_of(spark, silver, *names)
+    ingest.bronze_to_silver_daily(spark, folder, second, path)
+    assert tables_of(spark, silver, *names) == before
+    land(spark, folder, orders, [(first, "c1", "Lyon"), (second, "c1", "Lille")])
+    ingest.bronze_to_silver_daily(spark, folder, second, path)
+    assert "Lille" in tables_of(spark, silver, "customers")["customers"][0]
+    landed = bronze.read_envelopes(spark, f"{path}/bronze")
+    assert bronze.unpack(landed, "orders").count() == 4
 
 
 def test_reports_read_a_written_silver_lake_with_partition_pruning(spark, tmp_path):
