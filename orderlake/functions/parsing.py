@@ -25,6 +25,9 @@ DATE_TEXT_PATTERN = r"(?s)^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}([T ].*)?\z"
 # A plain decimal number with a dot separator, optionally signed.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
+# A floating-point number: as above, optionally with an exponent ('1e3').
+FLOAT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Statuses that the dashboard groups as cancelled orders, compared after
 # trimming and lower-casing.
 CANCELLED_STATUSES = ("cancelled", "canceled", "annulée", "annulee", "cancel", "refunded", "rejected")
@@ -60,6 +63,13 @@ def parse_number_text(c: Column | str) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
 
 
+def parse_double_text(c: Column | str) -> Column:
+    """A number as a double, white space around it ignored; 0 for anything else, infinity and NULL included."""
+    text = F.btrim(_col(c), F.lit(WHITESPACE + "\v\f"))
+    number = F.when(text.rlike(FLOAT_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number).otherwise(0.0)
+
+
 def parse_quantity_text(c: Column | str) -> Column:
     """A number truncated toward zero to an int ('3.7' is 3); NULL when unparsable."""
     return parse_number_text(c).try_cast("int")

@@ -13,25 +13,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.parsing import money, status_group
+from orderlake.functions.parsing import money, parse_date_text, parse_double_text, status_group
 
 OTHER_CATEGORY = "Autres"
 
 
-def coerce_transactions(tx: DataFrame) -> DataFrame:
-    """Type a transaction table delivered as text: rows whose date does not parse are
-    dropped; an unparsable amount or quantity becomes 0."""
-    from orderlake.functions.parsing import parse_date_text, parse_number_text
+def coerce_transactions(order_records: DataFrame) -> DataFrame:
+    """Transactions straight from landed order records, for a dashboard without Silver tables.
 
-    return (
-        tx.withColumn("invoice_date", parse_date_text(F.col("invoice_date").cast("string")))
-        .where(F.col("invoice_date").isNotNull())
-        .withColumn(
-            "transaction_amount",
-            F.coalesce(money(parse_number_text(F.col("transaction_amount").cast("string")), 12), F.lit(0).cast("decimal(12,2)")),
-        )
-        .withColumn("quantity", F.coalesce(parse_number_text(F.col("quantity").cast("string")).try_cast("int"), F.lit(0)))
-    )
+    Records whose date does not parse are dropped and nothing else is; an amount or
+    quantity that is no finite number becomes 0.
+    """
+    return order_records.select(
+        "landing_seq",
+        F.col("order_id").alias("invoice"),
+        "customer_id",
+        "seller_id",
+        "product_id",
+        parse_date_text("dt").alias("invoice_date"),
+        parse_double_text("quantity").alias("quantity"),
+        parse_double_text("total_amount").alias("transaction_amount"),
+        "status",
+    ).where(F.col("invoice_date").isNotNull())
 
 
 def filter_transactions(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning
 from orderlake.session import require_checkpoint_dir
-from orderlake.sources import landing
+from orderlake.sources import lake, landing
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,14 @@ def silver(spark: SparkSession, landing_dir: str) -> Silver:
     return read_silver_lake(spark, landing_dir) or build_silver(spark, landing_dir)
 
 
+def written_silver(spark: SparkSession, landing_dir: str, lake_path: str) -> str:
+    """Write Silver below ``lake_path`` for a job that reads it several times; returns its folder."""
+    path = f"{lake_path}/silver"
+    for name, table in vars(silver(spark, landing_dir)).items():
+        lake.replace_table(table, f"{path}/{name}")
+    return path
+
+
 def profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The customer profile over all drops."""
     from orderlake.operators.customers import customer_profile

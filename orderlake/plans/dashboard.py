@@ -6,12 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.functions.parsing import FLOAT_PATTERN
 from orderlake.operators import reports as ops
 from orderlake.operators.sales import transactions_view
 from orderlake.plans.common import silver
 from orderlake.plans.customers import ANOMALIES_CTE, customer_anomalies
 from orderlake.plans.sales import TRANSACTIONS_CTE
-from orderlake.plans.sql_text import with_silver
+from orderlake.plans.sql_text import parse_date, with_silver
+from orderlake.sources import landing
 
 
 def selection(
@@ -190,3 +192,21 @@ FROM selected_anomalies
 """,
     SELECTION_ANOMALIES_CTE,
 )
+
+
+def coerce_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Dashboard transactions read straight from the landed order records."""
+    return ops.coerce_transactions(landing.order_records(spark, landing_dir))
+
+
+def _double_sql(column: str) -> str:
+    text = f"trim({column}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    number = f"CASE WHEN regexp_matches({text}, '{FLOAT_PATTERN}') THEN try_cast({text} AS DOUBLE) END"
+    return f"coalesce({number}, 0.0)"
+
+
+COERCE_TRANSACTIONS_SQL = f"""
+SELECT landing_seq, order_id AS invoice, customer_id, seller_id, product_id, {parse_date('dt')} AS invoice_date,
+       {_double_sql('quantity')} AS quantity, {_double_sql('total_amount')} AS transaction_amount, status
+FROM order_records WHERE {parse_date('dt')} IS NOT NULL
+"""

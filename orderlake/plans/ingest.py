@@ -9,11 +9,13 @@ read back from it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning
+from orderlake.operators.versions import first_qualifying_drop
 from orderlake.plans.common import scratch_lake, silver
 from orderlake.plans.sql_text import with_silver
 from orderlake.sources import bronze, lake, landing
@@ -78,10 +80,6 @@ GROUP BY 1, 2
 # ----------------------------------------------------------- batch guards
 
 
-def _first_qualifying_drop(qualified: DataFrame, key: str) -> DataFrame:
-    return qualified.groupBy(key).agg(F.min("drop_date").alias(f"{key}_since"))
-
-
 def batch_guard_counts(
     order_records: DataFrame, seller_records: DataFrame, product_records: DataFrame, customer_records: DataFrame
 ) -> DataFrame:
@@ -93,9 +91,9 @@ def batch_guard_counts(
     """
     valid = cleaning.valid_orders(order_records, exclude_after_drop=False)
     firsts = cleaning.first_in_drop(valid)
-    sellers = _first_qualifying_drop(cleaning.qualified_sellers(seller_records), "seller_id")
-    products = _first_qualifying_drop(cleaning.qualified_products(product_records), "product_id")
-    customers = _first_qualifying_drop(cleaning.qualified_customers(customer_records), "customer_id")
+    sellers = first_qualifying_drop(cleaning.qualified_sellers(seller_records), "seller_id")
+    products = first_qualifying_drop(cleaning.qualified_products(product_records), "product_id")
+    customers = first_qualifying_drop(cleaning.qualified_customers(customer_records), "customer_id")
     joined = firsts.join(sellers, "seller_id", "left").join(products, "product_id", "left").join(customers, "customer_id", "left")
     d = F.col("drop_date")
     loaded = (F.col("seller_id_since") <= d) & (F.col("product_id_since") <= d) & (F.col("customer_id_since") <= d)
@@ -140,6 +138,110 @@ guards AS (
 BATCH_GUARDS_SQL = with_silver("SELECT * FROM guards", GUARDS_CTE)
 
 
+def guarded_silver_load(spark: SparkSession, landing_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Load Silver orders from the drops that pass the ingest guards and return the table.
+
+    The landed order records of held drops go to ``held_orders`` with the first guard that
+    failed. Dimension records count whatever their drop, as later runs read them too.
+    """
+    lake_path = lake_path or scratch_lake(spark, "guarded")
+    lake.replace_table(batch_guards(spark, landing_dir), f"{lake_path}/guards")
+    failed = (
+        F.when(F.col("n_valid") == 0, "no_valid_order")
+        .when(F.col("n_future") > 0, "order_after_drop")
+        .when(F.col("n_loaded") == 0, "no_known_keys")
+    )
+    guards = spark.read.parquet(f"{lake_path}/guards").select(F.col("drop_date").cast("string"), failed.alias("failed_guard"))
+    f = _feeds(spark, landing_dir)
+    judged = f["order_records"].join(guards, "drop_date")
+    lake.replace_table(judged.where("failed_guard IS NOT NULL"), f"{lake_path}/held_orders")
+    orders = cleaning.clean_orders(
+        judged.where("failed_guard IS NULL"),
+        cleaning.clean_sellers(f["seller_records"]),
+        cleaning.clean_products(f["product_records"]),
+        cleaning.clean_customers(f["customer_records"]),
+    )
+    lake.replace_table(orders, f"{lake_path}/orders", "order_date")
+    return spark.read.schema(orders.schema).parquet(f"{lake_path}/orders").select(*cleaning.ORDER_COLUMNS)
+
+
+GUARDED_SILVER_LOAD_SQL = with_silver(
+    """
+SELECT order_id, seller_id, customer_id, product_id, order_date, quantity, total_amount, status
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY drop_date DESC, landing_seq) AS rn
+      FROM orders_valid WHERE CAST(drop_date AS DATE) IN (SELECT drop_date FROM guards WHERE passed))
+WHERE rn = 1 AND seller_id IN (SELECT seller_id FROM silver_sellers)
+  AND product_id IN (SELECT product_id FROM silver_products) AND customer_id IN (SELECT customer_id FROM silver_customers)
+""",
+    GUARDS_CTE,
+)
+
+
+def daily_ingest_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Records read and cleaned and rows loaded per entity by the daily run of every drop.
+
+    A dimension's run loads its whole table, so its rows are the keys known by then; a run
+    that fails a guard, or has no orders, loads nothing. The window sees one row a drop.
+    """
+    f = _feeds(spark, landing_dir)
+    guards = batch_guards(spark, landing_dir).withColumn("drop_date", F.col("drop_date").cast("string"))
+    kinds = {"orders": landing.ORDER_RECORDS} | {kind: feed for kind, (_, feed, _, _) in DIMENSIONS.items()}
+    counts = [guards.select("drop_date", F.lit("orders").alias("entity"), F.col("n_valid").alias("n_cleaned"), "n_loaded")]
+    for kind, feed in kinds.items():
+        counts.append(f[feed].groupBy("drop_date").agg(F.lit(kind).alias("entity"), F.count("*").alias("n_read")))
+    for kind, (key, feed, qualify, _) in DIMENSIONS.items():
+        qualified = qualify(f[feed]).select("drop_date", key)
+        entity = F.lit(kind).alias("entity")
+        counts.append(qualified.groupBy("drop_date").agg(entity, F.count_distinct(key).alias("n_cleaned")))
+        since = first_qualifying_drop(qualified, key).withColumnRenamed(f"{key}_since", "drop_date")
+        counts.append(since.groupBy("drop_date").agg(entity, F.count("*").alias("n_loaded")))
+    entities = F.explode(F.array(*map(F.lit, kinds))).alias("entity")
+    counts.append(landing.drop_dates(spark, landing_dir).select("drop_date", entities))
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts).groupBy("drop_date", "entity")
+    per_run = merged.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_read", "n_cleaned", "n_loaded")])
+    so_far = F.sum("n_loaded").over(Window.partitionBy("entity").orderBy("drop_date"))
+    loaded = F.when(F.col("entity") == "orders", F.col("n_loaded")).otherwise(so_far)
+    return (
+        per_run.withColumn("n_loaded", loaded)
+        .join(guards.select("drop_date", "passed"), "drop_date", "left")
+        .select(
+            F.to_date("drop_date").alias("drop_date"),
+            "entity",
+            "n_read",
+            "n_cleaned",
+            F.when(F.col("passed"), F.col("n_loaded")).otherwise(0).alias("n_loaded"),
+        )
+    )
+
+
+_DIMENSION_RUNS = """
+  SELECT a.drop_date, '{kind}' AS entity, (SELECT count(*) FROM {record}_records r WHERE r.drop_date = a.drop_date) AS n_read,
+         (SELECT count(DISTINCT {record}_id) FROM {kind}_q q WHERE q.drop_date = a.drop_date AND {rule}) AS n_cleaned,
+         (SELECT count(DISTINCT {record}_id) FROM {kind}_q q WHERE q.drop_date <= a.drop_date AND {rule}) AS n_loaded
+  FROM all_drops a"""
+
+DAILY_INGEST_AUDIT_SQL = with_silver(
+    """
+SELECT CAST(r.drop_date AS DATE) AS drop_date, entity, n_read, n_cleaned, CASE WHEN g.passed THEN r.n_loaded ELSE 0 END AS n_loaded
+FROM runs r LEFT JOIN guards g ON g.drop_date = CAST(r.drop_date AS DATE)
+""",
+    GUARDS_CTE
+    + """,
+all_drops AS (
+  SELECT drop_date FROM order_records UNION SELECT drop_date FROM seller_records
+  UNION SELECT drop_date FROM product_records UNION SELECT drop_date FROM customer_records),
+runs AS (
+  SELECT a.drop_date, 'orders' AS entity, (SELECT count(*) FROM order_records r WHERE r.drop_date = a.drop_date) AS n_read,
+         coalesce(g.n_valid, 0) AS n_cleaned, coalesce(g.n_loaded, 0) AS n_loaded
+  FROM all_drops a LEFT JOIN guard_counts g USING (drop_date) UNION ALL"""
+    + " UNION ALL".join(
+        _DIMENSION_RUNS.format(kind=f"{record}s", record=record, rule=rule)
+        for record, rule in (("seller", "TRUE"), ("product", "(_price IS NULL OR _price >= 0)"), ("customer", "TRUE"))
+    )
+    + ")",
+)
+
+
 # ------------------------------------------------------------ daily ingest
 
 

@@ -74,9 +74,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "order_d
     )
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Replace a whole table, partitioned by ``partition_col`` if given."""
+    if partition_col:
+        writer = df.hint("rebalance", partition_col).write.partitionBy(partition_col)
+    else:
+        writer = df.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:

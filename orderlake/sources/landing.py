@@ -11,6 +11,7 @@ and filters reach the Parquet scan.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -110,3 +111,9 @@ def product_records(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def customer_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_feed(spark, landing_dir, CUSTOMER_RECORDS)
+
+
+def drop_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The drop dates found in any of the four feeds, one row each."""
+    feeds = [read_feed(spark, landing_dir, name).select("drop_date") for name in SCHEMAS]
+    return reduce(DataFrame.union, feeds).distinct()
