@@ -10,15 +10,19 @@ partition overwrite, so an empty reload clears the date.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators import customers as cust_ops
 from orderlake.operators import sales as sales_ops
 from orderlake.operators import stats as stat_ops
+from orderlake.operators.ordering import with_global_position
 from orderlake.plans import models as model_plans
-from orderlake.plans.common import profile, run_stamp, scratch_lake, silver
+from orderlake.plans.common import profile, run_stamp, scratch_lake, silver, written_silver
 from orderlake.plans.sql_text import with_silver
 from orderlake.sources import lake
 
@@ -56,8 +60,10 @@ def customer_analytics_job(
     run_date = str(run_date or stamp_date)
     run_ts = run_ts or stamp_ts
     lake_path = lake_path or scratch_lake(spark, "gold")
-    s = silver(spark, landing_dir)
-    prof = profile(spark, landing_dir)
+    folder = written_silver(spark, landing_dir, lake_path)
+    s = silver(spark, folder)
+    prof = profile(spark, folder)
+    coefficients, metrics = model_plans.model_tables(spark, folder, run_date)
     paths = {name: f"{lake_path}/{name}" for name in (
         "kpi_country", "kpi_monthly", "customer_anomalies", "top_countries", "histogram", "log_histogram",
         "correlation", "model_coefficients", "model_metrics",
@@ -71,8 +77,8 @@ def customer_analytics_job(
     corr = stat_ops.correlation_matrix(prof)
     lake.replace_table(corr, paths["correlation"])
     stat_ops.write_single_csv(stat_ops.correlation_wide(corr), f"{lake_path}/correlation_csv")
-    write_by_run_date(model_plans.model_coefficient_table(spark, landing_dir, run_date), paths["model_coefficients"])
-    write_by_run_date(model_plans.model_metric_table(spark, landing_dir, run_date), paths["model_metrics"])
+    write_by_run_date(coefficients, paths["model_coefficients"])
+    write_by_run_date(metrics, paths["model_metrics"])
     return _summary(spark, paths)
 
 
@@ -106,8 +112,9 @@ def model_results(spark: SparkSession, landing_dir: str, run_date: dt.date | str
     """Write both models' coefficients and metrics for the run date; return the coefficient table read back."""
     run_date = str(run_date or run_stamp(spark, landing_dir)[0])
     lake_path = lake_path or scratch_lake(spark, "models")
-    write_by_run_date(model_plans.model_coefficient_table(spark, landing_dir, run_date), f"{lake_path}/model_coefficients")
-    write_by_run_date(model_plans.model_metric_table(spark, landing_dir, run_date), f"{lake_path}/model_metrics")
+    coefficients, metrics = model_plans.model_tables(spark, landing_dir, run_date)
+    write_by_run_date(coefficients, f"{lake_path}/model_coefficients")
+    write_by_run_date(metrics, f"{lake_path}/model_metrics")
     return spark.read.parquet(f"{lake_path}/model_coefficients").where(F.col("run_date") == F.lit(run_date).cast("date")).select(
         "model_name", "term", "estimate", "std_error", "statistic", "p_value", "run_date"
     )
@@ -180,30 +187,158 @@ GROUP BY 1, r.run_date
 )
 
 
-def gold_report_reads(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
-    """The five sorted dashboard reads of the Gold customer tables."""
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{gold_path}/{name}")
+@dataclass(frozen=True)
+class GoldTable:
+    """A published table: its columns in order, its key, and whether every column must be filled."""
+
+    columns: str
+    key: tuple[str, ...] = ()
+    all_required: bool = False
+    keeps_runs: bool = False
+
+
+_SALES = "total_orders long, revenue decimal(18,2), average_order_value decimal(18,2)"
+_STATISTIC = "decimal(28,6)"
+
+GOLD_TABLES = {
+    "revenue_analysis": GoldTable(
+        "order_date date, total_orders long, total_revenue decimal(18,2), average_order_value decimal(18,2), "
+        "total_commission decimal(18,2)",
+        ("order_date",),
+    ),
+    "seller_analysis": GoldTable(
+        f"seller_id string, seller_name string, order_date date, {_SALES}, rank int", ("seller_id", "order_date")
+    ),
+    "category_analysis": GoldTable(f"category string, order_date date, {_SALES}", ("category", "order_date")),
+    "anomaly_results": GoldTable(
+        "anomaly_id long, order_date date, metric string, value decimal(18,2), expected_value decimal(18,2), "
+        "threshold decimal(18,2), anomaly_type string, is_anomaly boolean",
+        ("anomaly_id",),
+    ),
+    "regression_results": GoldTable(
+        "variable string, coefficient double, p_value double, r_squared double, analysis_date date"
+    ),
+    "kpi_country": GoldTable(
+        "country string, n_customers long, total_revenue decimal(18,2), avg_order_value decimal(18,2), "
+        "avg_recency_days decimal(10,2), pct_high_value decimal(5,2), run_date date",
+        ("country",),
+        all_required=True,
+    ),
+    "kpi_monthly": GoldTable(
+        "year_month string, n_orders long, n_customers long, total_revenue decimal(18,2), run_date date",
+        ("year_month",),
+        all_required=True,
+    ),
+    "customer_anomalies": GoldTable(
+        "customer_id string, anomaly_type string, metric_value decimal(18,2), threshold_value decimal(18,2), "
+        "detected_at timestamp_ntz",
+        ("customer_id", "anomaly_type"),
+        all_required=True,
+    ),
+    "model_coefficients": GoldTable(
+        f"model_name string, term string, estimate {_STATISTIC}, std_error {_STATISTIC}, statistic {_STATISTIC}, "
+        f"p_value {_STATISTIC}, run_date date",
+        ("model_name", "term", "run_date"),
+        keeps_runs=True,
+    ),
+    "model_metrics": GoldTable(
+        f"model_name string, metric_name string, metric_value {_STATISTIC}, run_date date",
+        ("model_name", "metric_name", "run_date"),
+        keeps_runs=True,
+    ),
+}
+
+
+def publish(df: DataFrame, name: str, lake_path: str) -> DataFrame:
+    """Fit ``df`` to the Gold table ``name`` and write it; rows that break its rules go to ``refused/<name>``.
+
+    A row is refused for a NULL in a key or required column, or for sharing its key with
+    another row. Returns the fitted rows with a flag ``refused``.
+    """
+    table = GOLD_TABLES[name]
+    schema = T.StructType.fromDDL(table.columns)
+    refused = F.lit(False)
+    for column in schema.names if table.all_required else table.key:
+        refused = refused | F.col(column).isNull()
+    if table.key:
+        refused = refused | (F.count(F.lit(1)).over(Window.partitionBy(*table.key)) > 1)
+    judged = lake.stage(lake.conform(df, schema).withColumn("refused", refused), lake_path, name)
+    good, path = judged.where("NOT refused").drop("refused"), f"{lake_path}/{name}"
+    if table.keeps_runs:
+        write_by_run_date(good, path)
+    else:
+        lake.replace_table(good, path)
+    lake.replace_table(judged.where("refused").drop("refused"), f"{lake_path}/refused/{name}")
+    return judged
+
+
+def gold_publish(
+    spark: SparkSession,
+    landing_dir: str,
+    run_date: dt.date | str | None = None,
+    run_ts: dt.datetime | str | None = None,
+    lake_path: str | None = None,
+) -> DataFrame:
+    """Publish the results of the sales and the customer analysis, over all order dates, as the ten Gold tables.
 
-    return {
-        "countries": read("kpi_country").orderBy(F.desc("total_revenue"), "country"),
-        "months": read("kpi_monthly")
-        .withColumn("month_start", F.to_date(F.concat("year_month", F.lit("-01"))))
-        .orderBy("year_month"),
-        "anomalies": read("customer_anomalies").orderBy(F.desc("detected_at"), "customer_id", "anomaly_type"),
-        "coefficients": read("model_coefficients").orderBy(F.desc("run_date"), "model_name", "term"),
-        "metrics": read("model_metrics").orderBy(F.desc("run_date"), "model_name", "metric_name"),
+    Returns per table how many rows were written and how many its rules refused.
+    """
+    stamp_date, stamp_ts = run_stamp(spark, landing_dir)
+    run_date, run_ts = str(run_date or stamp_date), run_ts or stamp_ts
+    lake_path = lake_path or scratch_lake(spark, "published")
+    folder = written_silver(spark, landing_dir, lake_path)
+    s = silver(spark, folder)
+    sales = sales_ops.seller_daily_sales(s.orders)
+    coefficients, metrics = model_plans.model_tables(spark, folder, run_date)
+    results = {
+        "revenue_analysis": sales_ops.daily_revenue(s.orders),
+        "seller_analysis": sales_ops.seller_daily_rank(sales, s.sellers),
+        "category_analysis": sales_ops.category_daily_sales(s.orders, s.products),
+        "anomaly_results": sales_ops.revenue_drop_anomalies(sales),
+        "regression_results": stat_ops.simple_regression(s.orders, run_date),
+        "kpi_country": cust_ops.kpi_country_by_seller(s.orders, s.sellers, run_date),
+        "kpi_monthly": cust_ops.kpi_monthly(s.orders, run_date),
+        "customer_anomalies": cust_ops.customer_anomalies(profile(spark, folder), run_ts),
+        "model_coefficients": coefficients,
+        "model_metrics": metrics,
     }
+    counts = [
+        publish(df, name, lake_path).agg(
+            F.lit(name).alias("table_name"), F.count_if(~F.col("refused")).alias("n_written"), F.count_if("refused").alias("n_bad")
+        )
+        for name, df in results.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+# The dashboard's reads: the Gold table of each and the order of its rows.
+GOLD_REPORTS = {
+    "countries": ("kpi_country", ["total_revenue DESC", "country"]),
+    "months": ("kpi_monthly", ["year_month"]),
+    "anomalies": ("customer_anomalies", ["detected_at DESC", "customer_id", "anomaly_type"]),
+    "coefficients": ("model_coefficients", ["run_date DESC", "model_name", "term"]),
+    "metrics": ("model_metrics", ["run_date DESC", "model_name", "metric_name"]),
+}
+
+
+def gold_report_rows(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The rows of the five dashboard reads: report, position in its order, and the row as JSON.
+
+    Months carry the date of their first day besides their name.
+    """
+    reports = []
+    for report, (table, order) in GOLD_REPORTS.items():
+        rows = spark.read.parquet(f"{gold_path}/{table}")
+        if report == "months":
+            rows = rows.withColumn("month_start", F.to_date(F.concat("year_month", F.lit("-01"))))
+        by = [F.desc(c.removesuffix(" DESC")) if c.endswith(" DESC") else F.asc(c) for c in order]
+        row = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row")
+        reports.append(with_global_position(rows, by).select(F.lit(report).alias("report"), "position", row))
+    return reduce(DataFrame.union, reports)
 
 
 def gold_reports(spark: SparkSession, landing_dir: str, lake_path: str | None = None) -> DataFrame:
-    """Run the customer analytics job, then the five dashboard reads; returns rows per read."""
+    """Publish the Gold tables, then return the rows of the dashboard's five sorted reads of them."""
     lake_path = lake_path or scratch_lake(spark, "gold-reports")
-    customer_analytics_job(spark, landing_dir, lake_path=lake_path)
-    reads = gold_report_reads(spark, lake_path)
-    parts = [df.select(F.lit(name).alias("report")) for name, df in reads.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("report").agg(F.count(F.lit(1)).alias("n_rows"))
+    gold_publish(spark, landing_dir, lake_path=lake_path)
+    return gold_report_rows(spark, lake_path)
