@@ -1,10 +1,11 @@
 """Passages that documents share, also where words were changed.
 
 Seeds are runs of words picked alike in every document. A seed found in several
-documents is matched with its first holder. The matches of two documents are chained
-in order: a chain gains the words it covers and pays for gaps, and a Fenwick tree over
-the positions in the other document gives the best chain to continue. Each chain is
-then aligned word by word, which sets its ends and the share of words that agree.
+places is matched with the first of them. The
+matches of two documents are chained in order: a chain gains the words it covers and pays
+for gaps, and a Fenwick tree over the positions in the other document gives the best
+chain to continue. Each chain is then aligned word by word, which sets its ends and the
+share of words that agree.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from orderlake.llm.shingles import runs, words
 
 #: Words in a seed, and of how many neighbouring runs one is picked.
-SEED, PICK = 6, 16
+SEED, PICK = 4, 4
 GAP_COST = 0.1
 #: Words between two matches of a chain at most; beyond them a new passage begins.
 WIDEST_GAP = 50
+#: Words that a passage may go on before its first and after its last match.
+REACH = 200
 
 
 def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +92,7 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> int:
 
 def _run_on(a: np.ndarray, b: np.ndarray) -> int:
     """How far two texts go on alike: up to the point where agreeing words outweigh others most, twice over."""
-    n = min(len(a), len(b), 200)
+    n = min(len(a), len(b), REACH)
     if not n:
         return 0
     gain = np.cumsum(np.where(a[:n] == b[:n], 1, -2))
@@ -98,27 +101,58 @@ def _run_on(a: np.ndarray, b: np.ndarray) -> int:
     return int(gain.argmax()) + 1 if len(gain) and gain.max() > 0 else 0
 
 
-def align(chain: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Start and end in both word lists, and the share of words that agree, for a chain of seed matches."""
+def _agreeing_between(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> int:
+    """Agreeing words from the first to the last of the points, each stretch between two of them on its own."""
+    same = 0
+    shift = points[:, 1] - points[:, 0]
+    for part in np.split(np.arange(len(points)), np.flatnonzero(np.diff(shift)) + 1):
+        (x, y), (p, q) = points[part[0]], points[part[-1]]
+        if part[0]:
+            u, v = points[part[0] - 1]
+            same += agreeing(a[u:x], b[v:y])
+        wrong = np.concatenate(([0], np.cumsum(a[x:p] != b[y:q])))[points[part, 0] - x]
+        same += int(p - x - wrong[-1])
+        # One changed word is counted right by place; around more of them, words may agree across a shift.
+        for i in part[:-1][np.diff(wrong) > 1]:
+            (u, v), (x, y) = points[i], points[i + 1]
+            same += agreeing(a[u:x], b[v:y]) - int((a[u:x] == b[v:y]).sum())
+    return same
+
+
+def align(chain: np.ndarray, a: np.ndarray, b: np.ndarray, min_words: int = 0) -> tuple[int, int, int, int, float]:
+    """Start and end in both word lists, and the share of words that agree, for a chain of seed matches.
+
+    The ends lie where agreement ends. A passage that is shorter than `min_words` then takes
+    in the words around it, on the sides where more of them agree, as changed words at its
+    ends belong to it too.
+    """
     (a0, b0), (a1, b1) = chain[0], chain[-1] + SEED
     back, on = _run_on(a[:a0][::-1], b[:b0][::-1]), _run_on(a[a1:], b[b1:])
-    same, x, y = 0, a0 - back, b0 - back
-    for p, q in [*chain[1:], (a1 + on, b1 + on)]:
-        same += agreeing(a[x:p], b[y:q])
-        x, y = p, q
-    start, end, other, last = a0 - back, a1 + on, b0 - back, b1 + on
-    return int(start), int(end), int(other), int(last), same / max(end - start, last - other)
+    a0, b0, a1, b1 = int(a0) - back, int(b0) - back, int(a1) + on, int(b1) + on
+    same = _agreeing_between(np.vstack(([[a0, b0]], chain[1:], [[a1, b1]])), a, b)
+    missing = min_words - min(a1 - a0, b1 - b0)
+    if missing > 0:
+        before, after = min(a0, b0, missing), min(len(a) - a1, len(b) - b1, missing)
+        if before + after >= missing:
+            left = np.concatenate(([0], np.cumsum((a[a0 - before : a0] == b[b0 - before : b0])[::-1])))
+            right = np.concatenate(([0], np.cumsum(a[a1 : a1 + after] == b[b1 : b1 + after])))
+            taken = np.arange(missing - after, before + 1)
+            more = left[taken] + right[missing - taken]
+            back = int(taken[more.argmax()])
+            same += int(more.max())
+            a0, b0, a1, b1 = a0 - back, b0 - back, a1 + missing - back, b1 + missing - back
+    return a0, a1, b0, b1, same / max(a1 - a0, b1 - b0)
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7) -> DataFrame:
     """Passages of at least `min_words` words that a document shares with another one.
 
     `docs` needs `doc_id` (distinct and filled; other rows are left out) and `text`. One
-    row per passage and document: doc_id, start_word, end_word (end exclusive), other_id,
-    other_start, other_end and share, the part of the words that agree. A passage held by many
-    documents is listed once for each with the first holder, and for the first holder
-    with each. A stretch of 21 unchanged words always gives a match, and a passage needs
-    two. Repeats within one document, and texts without words, give no rows.
+    row per passage and place: doc_id, start_word, end_word (end exclusive), other_id,
+    other_start, other_end and share, the part of the words that agree. A passage held in many
+    places is listed once for each with the first place, and for the first place
+    with each. Repeats within one document give no rows. A stretch of 7 unchanged
+    words always gives a match, and a passage needs two. Texts without words give no rows.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
 
@@ -128,7 +162,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7
             if found:
                 yield pd.DataFrame(
                     {
-                        "seed": np.concatenate([c for c, _ in found]).view(np.int64),
+                        # 44 bits tell seeds apart, and take less room than 64 on the way.
+                        "seed": (np.concatenate([c for c, _ in found]) >> np.uint64(20)).view(np.int64),
                         "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(c) for c, _ in found]),
                         "at": np.concatenate([p for _, p in found]).astype(np.int32),
                     }
@@ -137,53 +172,74 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7
     placed = texts.mapInPandas(pick, "seed long, doc_id long, at int")
     first = placed.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     first = first.where("n > 1").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
+    repeated = placed.join(first, "seed")
+    elsewhere = "doc_id != other_id"
+    matches = repeated.where(elsewhere).select("doc_id", "other_id", "at", "other_at")
+
     pairs = (
-        placed.join(first, "seed")
-        .where("doc_id != other_id")
-        .groupBy("doc_id", "other_id")
-        .agg(F.collect_list(F.struct("at", "other_at")).alias("matches"))
-        .where(F.size("matches") > 1)
+        matches.groupBy("doc_id", "other_id")
+        .agg(F.collect_list(F.struct("at", "other_at")).alias("m"))
+        .where(F.size("m") > 1)
+        .select("doc_id", "other_id", "m.at", "m.other_at")
     )
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, other, matches in zip(batch["doc_id"], batch["other_id"], batch["matches"], strict=True):
-                for chain in chains(np.array([(m["at"], m["other_at"]) for m in matches])):
-                    if chain[-1, 0] + SEED - chain[0, 0] >= min_words // 2:
-                        rows.append((doc, other, chain.astype(np.int32).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "other_id", "chain"])
+            for doc, other, at, other_at in batch.itertuples(index=False):
+                both = np.unique(np.asarray(at, np.int64) << 32 | np.asarray(other_at, np.int64))
+                found = chains(np.column_stack((both >> 32, both & 0xFFFFFFFF)))
+                if found:
+                    sizes = np.array([len(c) for c in found], np.int32)
+                    rows.append((doc, other, np.concatenate(found).astype(np.int32).tobytes(), sizes.tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "other_id", "chains", "sizes"])
 
-    linked = pairs.mapInPandas(link, "doc_id long, other_id long, chain binary")
+    linked = pairs.mapInPandas(link, "doc_id long, other_id long, chains binary, sizes binary")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The words of the other document around the chain, so that whole texts needn't travel twice."""
+        """The words of the other document around the chains, so that whole texts needn't travel twice."""
+        seen, codes = None, None
         for batch in batches:
             sides = []
-            for text, chain in zip(batch["text"], batch["chain"], strict=True):
-                codes, chain = words(text)[0], np.frombuffer(chain, np.int32).reshape(-1, 2)
-                low = max(0, int(chain[0, 1]) - 200)
-                sides.append((low, codes[low : int(chain[-1, 1]) + SEED + 200].tobytes()))
+            for other, text, linked in zip(batch["other_id"], batch["text"], batch["chains"], strict=True):
+                if other != seen:
+                    seen, codes = other, words(text)[0].astype(np.uint32)
+                there = np.frombuffer(linked, np.int32)[1::2]
+                low = max(0, int(there.min()) - REACH)
+                sides.append((low, codes[low : int(there.max()) + SEED + REACH].tobytes()))
             yield batch.drop(columns="text").assign(low=[s[0] for s in sides], side=[s[1] for s in sides])
 
-    other_texts = texts.select(F.col("doc_id").alias("other_id"), "text")
-    sided = linked.join(other_texts, "other_id").mapInPandas(
-        cut, "other_id long, doc_id long, chain binary, low long, side binary"
+    # Both joins take the texts by the same columns, so that Spark deals them out once.
+    sided = (
+        linked.withColumnRenamed("doc_id", "here_id")
+        .join(texts, F.col("other_id") == F.col("doc_id"))
+        .drop("doc_id")
+        .mapInPandas(cut, "here_id long, other_id long, chains binary, sizes binary, low long, side binary")
     )
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, codes = None, None
         for batch in batches:
             rows = []
             for r in batch.itertuples():
-                chain = np.frombuffer(r.chain, np.int32).reshape(-1, 2).astype(np.int64) - (0, r.low)
-                start, end, other, last, share = align(chain, words(r.text)[0], np.frombuffer(r.side, np.uint64))
-                if min(end - start, last - other) >= min_words and share >= min_share:
-                    rows.append((r.doc_id, start, end, r.other_id, other + r.low, last + r.low, share))
+                if r.doc_id != seen:
+                    seen, codes = r.doc_id, words(r.text)[0].astype(np.uint32)
+                side, sizes = np.frombuffer(r.side, np.uint32), np.frombuffer(r.sizes, np.int32)
+                linked = np.frombuffer(r.chains, np.int32).reshape(-1, 2).astype(np.int64) - (0, r.low)
+                covered = np.zeros(len(codes) if len(sizes) > 1 else 0, bool)
+                for chain in np.split(linked, np.cumsum(sizes)[:-1]):
+                    # A place that a longer chain has brought into a passage with this document needs no second one.
+                    if len(covered) and covered[chain[0, 0] : chain[-1, 0] + SEED].all():
+                        continue
+                    start, end, other, last, share = align(chain, codes, side, min_words)
+                    if min(end - start, last - other) >= min_words and share >= min_share:
+                        covered[start:end] = True
+                        rows.append((r.doc_id, start, end, r.other_id, other + r.low, last + r.low, share))
             yield pd.DataFrame(rows, columns=names)
 
     names = ["doc_id", "start_word", "end_word", "other_id", "other_start", "other_end", "share"]
     schema = "doc_id long, start_word long, end_word long, other_id long, other_start long, other_end long, share double"
-    found = sided.join(texts, "doc_id").mapInPandas(measure, schema)
+    found = sided.join(texts, F.col("here_id") == F.col("doc_id")).mapInPandas(measure, schema)
     sides = F.array(
         F.struct(*[F.col(c) for c in names]),
         F.struct(*[F.col(c).alias(n) for c, n in zip(names[3:6] + names[:3] + names[6:], names, strict=True)]),
