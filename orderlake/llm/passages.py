@@ -37,8 +37,7 @@ def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         chosen = np.unique(np.lib.stride_tricks.sliding_window_view(codes, PICK).argmin(1) + np.arange(len(codes) - PICK + 1))
     else:
         chosen = np.array([codes.argmin()])
-    _, first = np.unique(codes[chosen], return_index=True)
-    return codes[chosen[first]], chosen[first]
+    return codes[chosen], chosen
 
 
 def chains(matches: np.ndarray) -> list[np.ndarray]:
@@ -145,13 +144,13 @@ def align(chain: np.ndarray, a: np.ndarray, b: np.ndarray, min_words: int = 0) -
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7) -> DataFrame:
-    """Passages of at least `min_words` words that a document shares with another one.
+    """Passages of at least `min_words` words that occur in several places, in one document or in several.
 
     `docs` needs `doc_id` (distinct and filled; other rows are left out) and `text`. One
     row per passage and place: doc_id, start_word, end_word (end exclusive), other_id,
     other_start, other_end and share, the part of the words that agree. A passage held in many
     places is listed once for each with the first place, and for the first place
-    with each. Repeats within one document give no rows. A stretch of 7 unchanged
+    with each; for a repeat within one document, other_id is doc_id. A stretch of 7 unchanged
     words always gives a match, and a passage needs two. Texts without words give no rows.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
@@ -173,7 +172,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7
     first = placed.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     first = first.where("n > 1").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
     repeated = placed.join(first, "seed")
-    elsewhere = "doc_id != other_id"
+    elsewhere = "doc_id != other_id OR at != other_at"
     matches = repeated.where(elsewhere).select("doc_id", "other_id", "at", "other_at")
 
     pairs = (
