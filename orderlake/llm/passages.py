@@ -1,7 +1,9 @@
 """Passages that documents share, also where words were changed.
 
 Seeds are runs of words picked alike in every document. A seed found in several
-places is matched with the first of them. The
+places is matched with the first of them. Where neighbouring seeds have their first
+places apart, longer keys over several seeds are matched with their own first place, so
+that texts sharing a long stretch meet although parts of it occur earlier elsewhere. The
 matches of two documents are chained in order: a chain gains the words it covers and pays
 for gaps, and a Fenwick tree over the positions in the other document gives the best
 chain to continue. Each chain is then aligned word by word, which sets its ends and the
@@ -21,6 +23,8 @@ from orderlake.llm.shingles import runs, words
 
 #: Words in a seed, and of how many neighbouring runs one is picked.
 SEED, PICK = 4, 4
+#: Neighbouring seeds in the longer keys.
+KEY_SEEDS = (2, 4, 8, 16)
 GAP_COST = 0.1
 #: Words between two matches of a chain at most; beyond them a new passage begins.
 WIDEST_GAP = 50
@@ -40,6 +44,26 @@ def seeds(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return codes[chosen], chosen
 
 
+def long_keys(at: np.ndarray, codes: np.ndarray, first: np.ndarray, first_at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys over neighbouring seeds of a document whose first places don't follow each other.
+
+    Takes the repeated seeds in order of position, with the document and position of their
+    first places. Returns the keys and the positions of their first and last seeds. Where
+    the first places follow each other, that document holds the whole key, and the seeds'
+    own matches lead to it.
+    """
+    step = np.diff(first_at)
+    apart = np.concatenate(([0], np.cumsum((first[1:] != first[:-1]) | (step <= 0) | (step > WIDEST_GAP))))
+    wide = np.concatenate(([0], np.cumsum(np.diff(at) > WIDEST_GAP)))
+    found = []
+    for n in KEY_SEEDS:
+        if len(at) < n:
+            break
+        i = np.flatnonzero((apart[n - 1 :] > apart[: len(at) - n + 1]) & (wide[n - 1 :] == wide[: len(at) - n + 1]))
+        found.append((runs(codes, n)[i], at[i], at[i + n - 1]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (codes[:0], at[:0], at[:0])
+
+
 def chains(matches: np.ndarray) -> list[np.ndarray]:
     """Split matches (position here, position there) into chains that rise in both documents.
 
@@ -175,6 +199,28 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_share: float = 0.7
     elsewhere = "doc_id != other_id OR at != other_at"
     matches = repeated.where(elsewhere).select("doc_id", "other_id", "at", "other_at")
 
+    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for doc, *columns in batch.itertuples(index=False):
+                at, codes, others, other_at = (np.asarray(c) for c in columns)
+                order = at.argsort()
+                keys, start, last = long_keys(at[order], codes[order].view(np.uint64), others[order], other_at[order])
+                found.append((keys.view(np.int64), np.full(len(keys), doc), start, last))
+            if found:
+                columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+                yield pd.DataFrame(dict(zip(("key", "doc_id", "at", "last"), columns, strict=True)))
+
+    by_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("at", "seed", "other_id", "other_at")).alias("s"))
+    by_doc = by_doc.select("doc_id", "s.at", "s.seed", "s.other_id", "s.other_at")
+    keys = by_doc.mapInPandas(extend, "key long, doc_id long, at int, last int")
+    first_keys = keys.groupBy("key").agg(F.min(F.struct("doc_id", "at", "last")).alias("first"), F.count("*").alias("n"))
+    first_keys = first_keys.where("n > 1").select(
+        "key", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"), F.col("first.last").alias("other_last")
+    )
+    ends = F.array(F.struct("at", "other_at"), F.struct(F.col("last").alias("at"), F.col("other_last").alias("other_at")))
+    matches = matches.union(keys.join(first_keys, "key").where(elsewhere).select("doc_id", "other_id", F.inline(ends)))
+
     pairs = (
         matches.groupBy("doc_id", "other_id")
         .agg(F.collect_list(F.struct("at", "other_at")).alias("m"))
