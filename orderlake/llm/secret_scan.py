@@ -22,10 +22,16 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Upper and lower case as in no word or joinedWords: a capital with a single small letter that is no short word, or two acronyms in one.
+ODD_CASE = (
+    r"(?:(?!A[nst]|B[ey]|Do|Go|I[dfnost]|M[cey]|No|O[fknr]|So|To|U[ps]|We)[A-Z][a-z](?![a-z])"
+    r"|[A-Z]{2}[a-z][A-Za-z]*[A-Z]{2})"
+)
 #: Character class of a candidate and the entropy, in bits over a window of 20, that makes it a secret.
+#: Numbers, and letters in the case of words, never are one: no window reaches 9 bits.
 CLASS_LIMITS = (
     (r"^[0-9+/_=-]+$", 9.0),
-    (r"^[^0-9]+$", 9.0),
+    (rf"^(?!.*{ODD_CASE})[^0-9]+$", 9.0),
     (r"^[a-z0-9+/_=-]+$", 3.3),
     (r"^[A-Z0-9+/_=-]+$", 3.3),
     (r"", 3.6),
@@ -33,7 +39,8 @@ CLASS_LIMITS = (
 #: Random-looking strings that are no secrets: UUIDs, paths and slugs of words, dates and numbers.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[/_=-]?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*$",
+    rf"^(?!.*{ODD_CASE})"
+    r"[/_=-]?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*$",
 )
 
 
