@@ -4,7 +4,8 @@ Patterns cover assignments to telling names, cloud access keys and long hexadeci
 runs. What has no telling form is found by its randomness: over candidate strings a
 window slides whose character counts are kept up to date, one character in and one
 out, and whose Shannon entropy is held against a limit for the string's character
-class. Strings on the allow-list, and those that a pattern has found, are left out.
+class. Strings on the allow-list are left out; of a string that a pattern has found in
+part, what remains is looked at piece by piece.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Characters that a string found by its entropy has at least.
+SHORTEST = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 KINDS = ("assign", "access", "hex", "entropy")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Upper and lower case as in no word or joinedWords: a capital with a single small letter that is no short word, or two acronyms in one.
@@ -121,6 +124,27 @@ def _random_enough(value: Column, window: int, limits: Sequence[tuple[str, float
     return F.when(listed | (limit > 8), F.lit(False)).otherwise(window_entropy(value, window) >= limit)
 
 
+def _outside(span: Column, taken: Column) -> Column:
+    """The pieces of a span that lie outside the taken ones, where they are long enough for a secret."""
+    touching = F.filter(taken, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    piece = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
+    begin = F.struct(span["start"].alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("pieces"))
+    step = lambda acc, b: F.struct(
+        F.greatest(acc["at"], b["end"]).alias("at"), F.concat(acc["pieces"], piece(acc["at"], b["start"])).alias("pieces")
+    )
+    pieces = F.aggregate(
+        F.array_sort(touching), begin, step, lambda acc: F.concat(acc["pieces"], piece(acc["at"], span["end"]))
+    )
+    return F.transform(
+        F.filter(pieces, lambda p: p["end"] - p["start"] >= SHORTEST),
+        lambda p: F.struct(
+            p["start"],
+            p["end"],
+            F.substring(span["hit"], p["start"] - span["start"] + 1, p["end"] - p["start"]).alias("hit"),
+        ),
+    )
+
+
 def find_secrets(
     docs: DataFrame,
     keep: Sequence[str] = ("doc_id",),
@@ -155,8 +179,7 @@ def find_secrets(
     )
     spans = spans.withColumn("assign", F.filter("assign", value_long))
     spans = spans.select("kept", "entropy", F.concat(kind("assign"), kind("access"), kind("hex")).alias("base"))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    spans = spans.withColumn("entropy", F.filter("entropy", apart))
+    spans = spans.withColumn("entropy", F.flatten(F.transform("entropy", lambda s: _outside(s, F.col("base")))))
     spans = spans.withColumn(
         "entropy", F.filter("entropy", lambda s: _random_enough(s["hit"], window, limits, allowed))
     )
