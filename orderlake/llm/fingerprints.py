@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing.
 
-Every run of `k` words gets a hash. Of every `window` consecutive hashes the smallest is
+Every run of `k` characters gets a hash, so that short texts, and those written without
+spaces, have several. Of every `window` consecutive hashes the smallest is
 selected, the rightmost of equal ones, and its position is kept. Two texts that share a
-run of `window + k - 1` words always share a selected hash.
+run of `window + k - 1` characters always share a selected hash.
 """
 
 from __future__ import annotations
@@ -14,27 +15,29 @@ SPACE = " \t\n\v\f\r"
 LAST = 2**32 - 1
 
 
-def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: int = 4, window: int = 5) -> DataFrame:
+def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: int = 6, window: int = 5) -> DataFrame:
     """Add `name`, an array of (hash, position) in order of position, to the documents.
 
-    Positions count words from 0. A text with fewer than `k` words is one run; a NULL
-    text, and one without words, has an empty fingerprint. Fewer runs than a window holds
+    Characters are code points, and a stretch of white space counts as one space, at the ends
+    as none. Positions count them from 0. A text with fewer than `k` is one run; a NULL text,
+    and one of white space only, has an empty fingerprint. Fewer runs than a window holds
     are one window. A column that is called `name` already is replaced.
     """
     rest = [c for c in docs.columns if c != name]
     kept = docs.select(F.struct(*rest).alias("kept"))
     trimmed = F.btrim(F.coalesce(F.col(f"kept.{text}"), F.lit("")), F.lit(SPACE))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
-    runs = F.greatest(F.size("words") - (k - 1), F.least(F.size("words"), F.lit(1)))
+    spaced = F.regexp_replace(trimmed, f"[{SPACE}]+", " ")
+    chars = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(spaced, ""))
+    runs = F.greatest(F.size("chars") - (k - 1), F.least(F.size("chars"), F.lit(1)))
     # The hash stands above the position counted backwards, so that the minimum prefers the rightmost.
     key = lambda i: F.shiftleft(
-        F.shiftrightunsigned(F.xxhash64(*[F.get("words", i + j) for j in range(k)]), 33), 32
+        F.shiftrightunsigned(F.xxhash64(*[F.get("chars", i + j) for j in range(k)]), 33), 32
     ) + (F.lit(LAST) - i)
     windows = F.greatest(F.size("keys") - (window - 1), F.least(F.size("keys"), F.lit(1)))
     smallest = lambda i: F.least(*[F.get("keys", i + j) for j in range(window)])
     upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.expr("CAST(array() AS array<int>)"))
     return (
-        kept.withColumn("words", words)
+        kept.withColumn("chars", chars)
         .withColumn("keys", F.transform(upto(runs), key))
         .withColumn("chosen", F.array_distinct(F.transform(upto(windows), smallest)))
         .select(
@@ -91,19 +94,17 @@ def edit_report(docs: DataFrame, part: int = 4) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     links = following(texts.select("doc_id", F.floor(F.length("text") / part).cast("int").alias("tail")))
     links = links.select("next_id", "tail", F.col("doc_id").alias("before"))
-    marked = winnow(texts).withColumn("fingerprint", F.col("fingerprint")["hash"])
-    heads = marked.join(links, F.col("doc_id") == F.col("next_id")).select(
-        F.col("before").alias("doc_id"), F.expr("left(text, tail)").alias("head"), F.col("fingerprint").alias("next")
+    # Texts take less room on the way than their hashes, so the hashes are made after both joins.
+    heads = texts.join(links, F.col("doc_id") == F.col("next_id")).select(
+        F.col("before").alias("doc_id"), F.expr("left(text, tail)").alias("head"), F.col("text").alias("next_text")
     )
     chars = F.length("text")
     stays = F.substring("text", F.lit(1), (chars - F.floor(chars / part)).cast("int"))
-    edited = winnow(
-        marked.join(heads, "doc_id").select(
-            "doc_id", "fingerprint", "next", chars.cast("long").alias("n_chars"), F.concat(stays, "head").alias("edited")
-        ),
-        "edited",
-        "edited_fingerprint",
-    ).withColumn("edited_fingerprint", F.col("edited_fingerprint")["hash"])
+    edited = texts.join(heads, "doc_id").select(
+        "doc_id", "text", "next_text", chars.cast("long").alias("n_chars"), F.concat(stays, "head").alias("edited")
+    )
+    for text, name in (("text", "fingerprint"), ("next_text", "next"), ("edited", "edited_fingerprint")):
+        edited = winnow(edited, text, name).withColumn(name, F.col(name)["hash"])
     written = lambda name: F.array_join(F.transform(name, lambda h: F.hex(h)), ",")
     return edited.select(
         "doc_id",
