@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import (
     bpe,
+    embedding_duplicates,
     fingerprints,
     mixing,
     near_duplicates,
@@ -76,6 +77,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate vectors that each vector belongs to, and whether it is the one kept."""
+    return embedding_duplicates.near_duplicates(_table(spark, folder, "embeddings"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, by rule or by its host's reputation."""
     return url_filter.judge_pages(_table(spark, folder, "pages"), PAGE_RULES)
