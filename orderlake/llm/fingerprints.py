@@ -8,7 +8,7 @@ run of `window + k - 1` characters always share a selected hash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\v\f\r"
@@ -24,32 +24,35 @@ def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: in
     are one window. A column that is called `name` already is replaced.
     """
     rest = [c for c in docs.columns if c != name]
-    kept = docs.select(F.struct(*rest).alias("kept"))
     trimmed = F.btrim(F.coalesce(F.col(f"kept.{text}"), F.lit("")), F.lit(SPACE))
-    spaced = F.regexp_replace(trimmed, f"[{SPACE}]+", " ")
-    chars = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(spaced, ""))
-    runs = F.greatest(F.size("chars") - (k - 1), F.least(F.size("chars"), F.lit(1)))
+    # A run starts at every character, but not within one that takes two UTF-16 units.
+    every_run = F.lit(rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{k}}}))")
+    runs = (
+        F.when(F.col("spaced") == "", F.array().cast("array<string>"))
+        .when(F.length("spaced") <= k, F.array("spaced"))
+        .otherwise(F.regexp_extract_all("spaced", every_run, F.lit(1)))
+    )
     # The hash stands above the position counted backwards, so that the minimum prefers the rightmost.
-    key = lambda i: F.shiftleft(
-        F.shiftrightunsigned(F.xxhash64(*[F.get("chars", i + j) for j in range(k)]), 33), 32
-    ) + (F.lit(LAST) - i)
-    windows = F.greatest(F.size("keys") - (window - 1), F.least(F.size("keys"), F.lit(1)))
-    smallest = lambda i: F.least(*[F.get("keys", i + j) for j in range(window)])
-    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.expr("CAST(array() AS array<int>)"))
-    return (
-        kept.withColumn("chars", chars)
-        .withColumn("keys", F.transform(upto(runs), key))
-        .withColumn("chosen", F.array_distinct(F.transform(upto(windows), smallest)))
-        .select(
-            "kept.*",
-            F.transform(
-                "chosen",
-                lambda c: F.struct(
-                    F.shiftright(c, 32).cast("int").alias("hash"),
-                    (F.lit(LAST) - c.bitwiseAND(LAST)).cast("int").alias("position"),
-                ),
-            ).alias(name),
-        )
+    keys = F.transform("runs", lambda run, i: F.xxhash64(run).bitwiseOR(F.lit(LAST)) - i)
+    found = (
+        docs.select(F.struct(*rest).alias("kept"))
+        .withColumn("spaced", F.regexp_replace(trimmed, f"[{SPACE}]+", " "))
+        .withColumn("runs", runs)
+        .withColumn("least", keys)
+    )
+    # Minima of ever wider windows; past the end a window holds fewer hashes.
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        ahead = F.slice("least", F.lit(step + 1), F.size("least"))
+        found = found.withColumn("least", F.zip_with("least", ahead, lambda a, b: F.least(a, b)))
+        width += step
+    windows = F.greatest(F.size("least") - (window - 1), F.least(F.size("least"), F.lit(1)))
+    selected = lambda c: F.struct(
+        F.shiftright(c, 32).cast("int").alias("hash"), (F.lit(LAST) - c.bitwiseAND(F.lit(LAST))).cast("int").alias("position")
+    )
+    return found.withColumn("least", F.array_distinct(F.slice("least", F.lit(1), windows))).select(
+        "kept.*", F.transform("least", selected).alias(name)
     )
 
 
@@ -58,60 +61,3 @@ def likeness(a: Column, b: Column) -> Column:
     a, b = F.array_distinct(a), F.array_distinct(b)
     both = F.size(a) + F.size(b)
     return F.when(both == 0, F.lit(1.0)).otherwise(2 * F.size(F.array_intersect(a, b)) / both)
-
-
-def following(ids: DataFrame, ranges: int = 1000) -> DataFrame:
-    """Add `next_id` to rows of distinct, filled `doc_id`: the next larger one, or the smallest after the last.
-
-    The ids are cut into ranges of equal width, ordered within each; only the smallest id
-    of every range is looked at across ranges.
-    """
-    ends = ids.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    width = F.col("high").cast("double") - F.col("low") + 1
-    ranged = ids.crossJoin(F.broadcast(ends)).withColumn(
-        "range", F.floor((F.col("doc_id").cast("double") - F.col("low")) / width * ranges)
-    )
-    firsts = ranged.groupBy("range", "low").agg(F.min("doc_id").alias("first"))
-    after = F.coalesce(F.lead("first").over(Window.orderBy("range")), F.col("low"))
-    firsts = firsts.select("range", after.alias("next_first"))
-    within = F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
-    return (
-        ranged.withColumn("within", within)
-        .join(firsts, "range")
-        .select(*ids.columns, F.coalesce("within", "next_first").alias("next_id"))
-    )
-
-
-def edit_report(docs: DataFrame, part: int = 4) -> DataFrame:
-    """How fingerprints answer to an edit: the end of each text replaced by the start of the next document.
-
-    `docs` needs `doc_id` (distinct and filled; other rows are left out) and `text`. The
-    last 1/`part` of the code points gives way to as many from the start of the next
-    document in order of doc_id, or to all of it where it is shorter. One row per document:
-    n_chars, edited_sha256, both fingerprints as hexadecimal hashes, and how alike the
-    document's fingerprint is to that of the edited text and of the next document.
-    """
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    links = following(texts.select("doc_id", F.floor(F.length("text") / part).cast("int").alias("tail")))
-    links = links.select("next_id", "tail", F.col("doc_id").alias("before"))
-    # Texts take less room on the way than their hashes, so the hashes are made after both joins.
-    heads = texts.join(links, F.col("doc_id") == F.col("next_id")).select(
-        F.col("before").alias("doc_id"), F.expr("left(text, tail)").alias("head"), F.col("text").alias("next_text")
-    )
-    chars = F.length("text")
-    stays = F.substring("text", F.lit(1), (chars - F.floor(chars / part)).cast("int"))
-    edited = texts.join(heads, "doc_id").select(
-        "doc_id", "text", "next_text", chars.cast("long").alias("n_chars"), F.concat(stays, "head").alias("edited")
-    )
-    for text, name in (("text", "fingerprint"), ("next_text", "next"), ("edited", "edited_fingerprint")):
-        edited = winnow(edited, text, name).withColumn(name, F.col(name)["hash"])
-    written = lambda name: F.array_join(F.transform(name, lambda h: F.hex(h)), ",")
-    return edited.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        written("fingerprint").alias("fingerprint"),
-        written("edited_fingerprint").alias("edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
-    )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orderlake.llm import (
     bpe,
     embedding_duplicates,
-    fingerprints,
     mixing,
     near_duplicates,
     neighbours,
@@ -46,11 +45,6 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every text and of its edited copy, and how alike they are."""
-    return fingerprints.edit_report(_table(spark, folder, "documents"))
-
-
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, digest of the token ids and digest of the decoded text for every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
