@@ -24,35 +24,33 @@ def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: in
     are one window. A column that is called `name` already is replaced.
     """
     rest = [c for c in docs.columns if c != name]
-    trimmed = F.btrim(F.coalesce(F.col(f"kept.{text}"), F.lit("")), F.lit(SPACE))
+    spaced, least = (f"{name} {step} {'_'.join(rest)}" for step in ("spaced", "least"))
+    trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE))
     # A run starts at every character, but not within one that takes two UTF-16 units.
-    every_run = F.lit(rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{k}}}))")
+    every_run = rf"(?s)(?=(.{{{k}}}))"
+    cut = lambda pattern: F.regexp_extract_all(spaced, F.lit(pattern), F.lit(1))
     runs = (
-        F.when(F.col("spaced") == "", F.array().cast("array<string>"))
-        .when(F.length("spaced") <= k, F.array("spaced"))
-        .otherwise(F.regexp_extract_all("spaced", every_run, F.lit(1)))
+        F.when(F.col(spaced) == "", F.array().cast("array<string>"))
+        .when(F.length(spaced) <= k, F.array(spaced))
+        .when(F.col(spaced).rlike(r"[\x{10000}-\x{10FFFF}]"), cut(every_run + r"(?![\uDC00-\uDFFF])"))
+        .otherwise(cut(every_run))
     )
     # The hash stands above the position counted backwards, so that the minimum prefers the rightmost.
-    keys = F.transform("runs", lambda run, i: F.xxhash64(run).bitwiseOR(F.lit(LAST)) - i)
-    found = (
-        docs.select(F.struct(*rest).alias("kept"))
-        .withColumn("spaced", F.regexp_replace(trimmed, f"[{SPACE}]+", " "))
-        .withColumn("runs", runs)
-        .withColumn("least", keys)
-    )
+    keys = F.transform(runs, lambda run, i: F.xxhash64(run).bitwiseOR(F.lit(LAST)) - i)
+    found = docs.withColumn(spaced, F.regexp_replace(trimmed, f"[{SPACE}]+", " ")).withColumn(least, keys)
     # Minima of ever wider windows; past the end a window holds fewer hashes.
     width = 1
     while width < window:
         step = min(width, window - width)
-        ahead = F.slice("least", F.lit(step + 1), F.size("least"))
-        found = found.withColumn("least", F.zip_with("least", ahead, lambda a, b: F.least(a, b)))
+        ahead = F.slice(least, F.lit(step + 1), F.size(least))
+        found = found.withColumn(least, F.zip_with(least, ahead, lambda a, b: F.least(a, b)))
         width += step
-    windows = F.greatest(F.size("least") - (window - 1), F.least(F.size("least"), F.lit(1)))
+    windows = F.greatest(F.size(least) - (window - 1), F.least(F.size(least), F.lit(1)))
     selected = lambda c: F.struct(
         F.shiftright(c, 32).cast("int").alias("hash"), (F.lit(LAST) - c.bitwiseAND(F.lit(LAST))).cast("int").alias("position")
     )
-    return found.withColumn("least", F.array_distinct(F.slice("least", F.lit(1), windows))).select(
-        "kept.*", F.transform("least", selected).alias(name)
+    return found.withColumn(least, F.array_distinct(F.slice(least, F.lit(1), windows))).select(
+        *rest, F.transform(least, selected).alias(name)
     )
 
 
