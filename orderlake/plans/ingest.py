@@ -392,6 +392,18 @@ def merge_dimension(existing: DataFrame | None, records: DataFrame, kind: str) -
     return existing.select(*columns).join(fresh.select(key), key, "left_anti").unionByName(fresh)
 
 
+def _stage_landed_dimensions(spark: SparkSession, landing_dir: str, lake_path: str, as_of: str, last_drop: str) -> dict[str, DataFrame]:
+    """Stage the dimensions with the records that landed after ``as_of``, up to ``last_drop``."""
+    dims = {}
+    for kind, (_, feed, _, _) in DIMENSIONS.items():
+        landed = (F.col("drop_date") > as_of) & (F.col("drop_date") <= last_drop)
+        records = landing.read_feed(spark, landing_dir, feed).where(landed)
+        existing = lake.read_existing(spark, f"{lake_path}/{kind}")
+        dims[kind] = lake.stage(merge_dimension(existing, records, kind), lake_path, kind)
+    lake.stage(spark.createDataFrame([(max(as_of, last_drop),)], "as_of string"), lake_path, "dimensions_as_of")
+    return dims
+
+
 def merge_drops(
     spark: SparkSession, landing_dir: str, lake_path: str, first_drop: str | None, last_drop: str
 ) -> None:
@@ -400,8 +412,8 @@ def merge_drops(
     The state holds the orders table (partitioned by order date), the three
     dimensions and ``pending``: winning records whose keys were missing, kept
     so that a dimension record landing later lets the order in. Dimension
-    records of the merged drops are applied first; on the first merge every
-    dimension record up to ``last_drop`` is. Records of the merged drops
+    records are applied first: all that landed since the drop up to which the
+    dimensions are complete, whether or not it brought orders. Records of the merged drops
     supersede earlier versions of their orders. Only the order dates that
     change are rewritten, and merging the same drops again changes nothing.
     All tables change together: after a stop, the next merge finds them as they
@@ -411,11 +423,9 @@ def merge_drops(
     pending = lake.read_existing(spark, f"{lake_path}/pending")
     upto = F.col("drop_date") <= last_drop
     merged = upto if first_drop is None else upto & (F.col("drop_date") >= first_drop)
-    dims = {}
-    for kind, (_, feed, _, _) in DIMENSIONS.items():
-        records = landing.read_feed(spark, landing_dir, feed).where(upto if pending is None else merged)
-        existing = lake.read_existing(spark, f"{lake_path}/{kind}")
-        dims[kind] = lake.stage(merge_dimension(existing, records, kind), lake_path, kind)
+    state = lake.read_existing(spark, f"{lake_path}/dimensions_as_of")
+    as_of = state.first()[0] if state is not None and pending is not None else ""
+    dims = _stage_landed_dimensions(spark, landing_dir, lake_path, as_of, last_drop)
 
     candidates = cleaning.winning_valid_orders(landing.order_records(spark, landing_dir).where(merged))
     candidates = candidates.select(F.lit(True).alias("landed"), *cleaning.ORDER_COLUMNS)
@@ -428,11 +438,7 @@ def merge_drops(
     passes = F.col("has_seller") & F.col("has_product") & F.col("has_customer")
     dates = _stage_orders(spark, lake_path, flagged.where(passes).select(*cleaning.ORDER_COLUMNS), flagged.where("landed"))
     lake.stage(flagged.where(~passes).select(*cleaning.ORDER_COLUMNS), lake_path, "pending")
-    lake.change_together(spark, lake_path, [*DIMENSIONS, "pending"], dates)
-
-
-def _drops(spark: SparkSession, landing_dir: str) -> list[str]:
-    return [r[0] for r in landing.order_records(spark, landing_dir).select("drop_date").distinct().orderBy("drop_date").collect()]
+    lake.change_together(spark, lake_path, [*DIMENSIONS, "pending", "dimensions_as_of"], dates)
 
 
 def silver_backfill(
@@ -445,10 +451,12 @@ def silver_backfill(
 ) -> DataFrame:
     """Rebuild Silver for drops ``first_drop..last_drop`` (default: all) in ``chunks`` consecutive merges.
 
+    Drops count even if they hold dimension records only. Any split gives the same tables.
     Records dated after their drop are left out and written to an
     ``after_drop`` report beside the tables. Returns the orders table.
     """
-    drops = [d for d in _drops(spark, landing_dir) if (first_drop is None or d >= first_drop) and (last_drop is None or d <= last_drop)]
+    landed = [r.drop_date for r in landing.drop_dates(spark, landing_dir).orderBy("drop_date").collect()]
+    drops = [d for d in landed if (first_drop is None or d >= first_drop) and (last_drop is None or d <= last_drop)]
     lake_path = lake_path or scratch_lake(spark, "backfill")
     size = max(1, -(-len(drops) // max(1, chunks)))
     for i in range(0, len(drops), size):
@@ -478,16 +486,18 @@ ORDER_MERGE_INCREMENTAL_SQL = with_silver("SELECT * FROM silver_orders")
 
 
 def dimension_merge_incremental(spark: SparkSession, landing_dir: str, day: str | None = None, lake_path: str | None = None) -> DataFrame:
-    """Dimensions from the drops before ``day``, then ``day``'s records merged; returns the customers."""
-    day = day or _last_drop(spark, landing_dir)
+    """Dimensions from the drops before ``day`` (default: the last that brought any), then ``day``'s records merged.
+
+    Returns the customers. The three tables change together, and merging a drop again changes nothing.
+    """
+    feeds = [landing.read_feed(spark, landing_dir, feed).select("drop_date") for _, feed, _, _ in DIMENSIONS.values()]
+    day = day or reduce(DataFrame.union, feeds).agg(F.max("drop_date")).first()[0]
     lake_path = lake_path or scratch_lake(spark, "dim-merge")
-    for kind, (key, feed, _, columns) in DIMENSIONS.items():
-        records = landing.read_feed(spark, landing_dir, feed)
-        before = merge_dimension(None, records.where(F.col("drop_date") < day), kind)
-        lake.replace_table(before, f"{lake_path}/{kind}")
-        merged = merge_dimension(lake.read_existing(spark, f"{lake_path}/{kind}"), records.where(F.col("drop_date") == day), kind)
-        merged = merged.checkpoint(eager=True)
-        lake.replace_table(merged, f"{lake_path}/{kind}")
+    for last_drop in (_previous_day(day), day):
+        lake.finish_change(spark, lake_path)
+        state = lake.read_existing(spark, f"{lake_path}/dimensions_as_of")
+        _stage_landed_dimensions(spark, landing_dir, lake_path, state.first()[0] if state is not None else "", last_drop)
+        lake.change_together(spark, lake_path, [*DIMENSIONS, "dimensions_as_of"], [])
     return spark.read.parquet(f"{lake_path}/customers").select(*cleaning.CUSTOMER_COLUMNS)
 
 

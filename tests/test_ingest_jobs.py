@@ -85,6 +85,27 @@ def land(spark, folder, orders, customers):
         spark.createDataFrame(found, landing.SCHEMAS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
 
+def test_backfill_keeps_dimension_records_of_drops_without_orders(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    days = [f"2024-01-0{i}" for i in range(1, 7)]
+    # c2 lands between the drops with orders, c3 and a new city for c1 after the last of them.
+    orders = [(days[1], "o1", "c1", days[1]), (days[1], "o2", "c2", days[1]), (days[3], "o3", "c3", days[3])]
+    land(spark, folder, orders, [(days[0], "c1", "Lyon"), (days[2], "c2", "Nice"), (days[4], "c3", "Metz"), (days[5], "c1", "Lille")])
+    expected = None
+    for chunks in (1, 2, 3, 6):
+        path = str(tmp_path / f"lake{chunks}")
+        found = ingest.silver_backfill(spark, folder, lake_path=path, chunks=chunks)
+        assert sorted(r.order_id for r in found.collect()) == ["o1", "o2", "o3"]
+        tables = tables_of(spark, path, "orders", "sellers", "products", "customers")
+        expected = expected or tables
+        assert tables == expected and "Lille" in tables["customers"][0]
+    # Two backfills with a drop between them that neither range starts or ends with.
+    path = str(tmp_path / "twice")
+    ingest.silver_backfill(spark, folder, last_drop=days[1], lake_path=path)
+    ingest.silver_backfill(spark, folder, first_drop=days[3], lake_path=path)
+    assert tables_of(spark, path, *expected) == expected
+
+
 def test_merge_stopped_between_tables_is_completed(spark, tmp_path, monkeypatch):
     folder, whole, stopped = (str(tmp_path / name) for name in ("landing", "whole", "stopped"))
     before, last = "2024-01-02", "2024-01-03"
