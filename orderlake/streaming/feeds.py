@@ -12,10 +12,9 @@ keyed state in Spark's checkpointed state store:
   which each dimension key qualified).
 
 Every aggregate is order-independent, so the result does not depend on how
-the feed is cut into micro-batches. Updated rows are upserted into bucketed
-Parquet tables by ``foreachBatch``: only the buckets a micro-batch touches
-are rewritten, and replaying a micro-batch after a restart rewrites the same
-rows (exactly-once through the checkpoint plus an idempotent sink). Invalid
+the feed is cut into micro-batches. ``foreachBatch`` appends the new versions of
+updated rows, so a micro-batch writes in proportion to itself, and replaying it
+after a restart writes the same again. Readers take the latest version. Invalid
 order records go to an append-only quarantine sink.
 
 Silver orders are then read as a view: winners whose seller, product and
@@ -32,9 +31,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import cleaning
-from orderlake.sources import landing, lake
+from orderlake.sources import landing, row_log
 
-BUCKETS = 64
+#: Batches after which a table's current rows are merged into one copy.
+MERGE_EVERY = 32
+KEYS = {
+    "sellers": ["seller_id"],
+    "products": ["product_id"],
+    "customers": ["customer_id"],
+    "drops": ["drop_date"],
+    "order_winners": ["order_id"],
+    "drop_firsts": ["drop_date", "order_id"],
+}
 
 
 @dataclass(frozen=True)
@@ -54,49 +62,35 @@ class StreamLayout:
         return f"{self.state_dir}/checkpoints/{name}"
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    return lake.read_existing(spark, path)
-
-
-def upsert_by_key(path: str, keys: list[str], buckets: int = BUCKETS):
-    """A ``foreachBatch`` sink replacing rows by key in a table bucketed by key hash."""
+def upsert_by_key(path: str, keys: list[str]):
+    """A ``foreachBatch`` sink that appends the new versions of a batch's rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        existing = _read_state(spark, path)
-        merged = rows
-        if existing is not None:
-            old = existing.where(F.col("_bucket").isin(*touched)).join(rows.select(*keys), keys, "left_anti")
-            merged = old.unionByName(rows)
-        # Materialise before overwriting the buckets the rows were read from.
-        merged = merged.checkpoint(eager=True)
-        lake.overwrite_partitions(merged, path, "_bucket")
+        row_log.append(batch, path, batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            row_log.merge(batch.sparkSession, path, keys, batch_id)
 
     return write
 
 
-def _run(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _feed_stream(spark: SparkSession, layout: StreamLayout, name: str, max_files: int | None) -> DataFrame:
+def feed_stream(spark: SparkSession, layout: StreamLayout, name: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(landing.SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(layout.feed(name))
 
 
-def _start_upsert(df: DataFrame, layout: StreamLayout, name: str, keys: list[str]) -> StreamingQuery:
+def _start_upsert(df: DataFrame, layout: StreamLayout, name: str) -> StreamingQuery:
     return (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", layout.checkpoint(name))
-        .foreachBatch(upsert_by_key(layout.table(name), keys))
+        .foreachBatch(upsert_by_key(layout.table(name), KEYS[name]))
         .trigger(availableNow=True)
         .start()
     )
@@ -117,26 +111,26 @@ def run_dimension_streams(spark: SparkSession, layout: StreamLayout, max_files:
     }
     queries = []
     for name, (feed, key, qualify, columns) in specs.items():
-        qualified = qualify(_feed_stream(spark, layout, feed, max_files))
+        qualified = qualify(feed_stream(spark, layout, feed, max_files))
         keep = [c for c in columns + ["landing_seq", "drop_date"] if c != key]
         state = qualified.groupBy(key).agg(
             F.max_by(F.struct(*keep), cleaning.latest_first()).alias("_w"), F.min("drop_date").alias("since")
         ).select(key, *[F.col("_w")[c].alias(c) for c in keep], "since")
-        queries.append(_start_upsert(state, layout, name, [key]))
+        queries.append(_start_upsert(state, layout, name))
     for q in queries:
-        _run(q)
+        finish(q)
 
 
 def run_order_streams(spark: SparkSession, layout: StreamLayout, max_files: int | None = None) -> None:
     """Keep order winners and per-drop first copies current; quarantine invalid records."""
-    records = _feed_stream(spark, layout, landing.ORDER_RECORDS, max_files)
+    records = feed_stream(spark, layout, landing.ORDER_RECORDS, max_files)
     typed = cleaning.typed_orders(records)
     valid = typed.where(F.col("reason").isNull()).drop("reason")
     winners = _latest_struct(valid, "order_id", cleaning.ORDER_COLUMNS + ["landing_seq", "drop_date"])
     in_drop = typed.where(F.col("reason").isNull() | (F.col("reason") == "after_drop")).drop("reason")
     firsts = in_drop.groupBy("drop_date", "order_id").agg(
-        F.min_by(F.struct("order_date", "seller_id", "product_id", "customer_id", "landing_seq"), F.col("landing_seq")).alias("_f")
-    ).select("drop_date", "order_id", "_f.order_date", "_f.seller_id", "_f.product_id", "_f.customer_id")
+        F.min_by(F.struct(*[c for c in cleaning.ORDER_COLUMNS if c != "order_id"]), F.col("landing_seq")).alias("_f")
+    ).select("drop_date", "order_id", "_f.*")
     quarantine = (
         typed.where(F.col("reason").isNotNull() & (F.col("reason") != "after_drop"))
         .select("landing_seq", "drop_date", "order_id", "reason")
@@ -149,13 +143,13 @@ def run_order_streams(spark: SparkSession, layout: StreamLayout, max_files: int
     )
     drops = records.groupBy("drop_date").agg(F.count(F.lit(1)).alias("n_records"))
     queries = [
-        _start_upsert(drops, layout, "drops", ["drop_date"]),
-        _start_upsert(winners, layout, "order_winners", ["order_id"]),
-        _start_upsert(firsts, layout, "drop_firsts", ["drop_date", "order_id"]),
+        _start_upsert(drops, layout, "drops"),
+        _start_upsert(winners, layout, "order_winners"),
+        _start_upsert(firsts, layout, "drop_firsts"),
         quarantine,
     ]
     for q in queries:
-        _run(q)
+        finish(q)
 
 
 def run_all(spark: SparkSession, layout: StreamLayout, max_files: int | None = None) -> None:
@@ -165,7 +159,7 @@ def run_all(spark: SparkSession, layout: StreamLayout, max_files: int | None = N
 
 
 def _state(spark: SparkSession, layout: StreamLayout, name: str, columns: list[str]) -> DataFrame:
-    df = _read_state(spark, layout.table(name))
+    df = row_log.current(spark, layout.table(name), KEYS[name])
     if df is None:
         raise RuntimeError(f"no state table {name}: run the streams first")
     return df.select(*columns)
@@ -214,5 +208,19 @@ def guards_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 
 def held_drops(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Drops whose guards fail: their records are held out of a guarded Silver load."""
+    """Drops whose guards fail: their records are held out of ``guarded_orders_view``."""
     return guards_view(spark, layout).where(~F.col("passed")).select("drop_date")
+
+
+def guarded_orders_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Silver orders from the drops that pass their guards, one row per order.
+
+    While a drop is held, an order that it delivers again keeps its version of the drop
+    before. Once records that land later let the drop pass, its orders are in.
+    """
+    firsts = _state(spark, layout, "drop_firsts", ["drop_date", *cleaning.ORDER_COLUMNS])
+    passed = guards_view(spark, layout).where("passed").select(F.col("drop_date").cast("string"))
+    latest = F.max_by(F.struct(*[c for c in cleaning.ORDER_COLUMNS if c != "order_id"]), "drop_date").alias("row")
+    winners = firsts.join(passed, "drop_date", "left_semi").groupBy("order_id").agg(latest).select("order_id", "row.*")
+    dimensions = [dimension_view(spark, layout, name) for name in ("sellers", "products", "customers")]
+    return cleaning.enforce_keys(winners, *dimensions).select(*cleaning.ORDER_COLUMNS)
