@@ -95,6 +95,9 @@ def mean_cents(total: Column, count: Column) -> Column:
 
 
 def status_group(c: Column | str) -> Column:
-    """Dashboard status group: cancelled-like words versus everything else (NULL included)."""
-    s = F.lower(trim_ws(c))
+    """Dashboard status group: cancelled-like words versus everything else (NULL included).
+
+    White space around the word doesn't count, whether ASCII or not.
+    """
+    s = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     return F.when(s.isin(*CANCELLED_STATUSES), F.lit(CANCELLED_GROUP)).otherwise(F.lit(VALIDATED_GROUP))

@@ -165,25 +165,21 @@ def order_dispositions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every order record with all its landed fields and ``reason`` (NULL when it is a loaded Silver row)."""
     s = silver(spark, landing_dir)
     records = landing.order_records(spark, landing_dir)
-    base = cleaning.with_rejection_reason(records)
-    # Winners come from the combining aggregate and are matched back by their
-    # unique landing_seq, so no order's copies (however many) meet in one task.
-    valid = base.where(F.col("reason").isNull())
-    invalid = base.where(F.col("reason").isNotNull())
-    winners = cleaning.pick_latest(valid, "order_id", ["order_id", "landing_seq", "drop_date"]).select(
-        "landing_seq", F.lit(True).alias("_is_winner")
+    judged = cleaning.with_rejection_reason(records)
+    # Winners come from a combining aggregate and only they are checked for their keys. They are matched
+    # back by their unique landing_seq, so no order's copies (however many) meet in one task.
+    keys = ["seller_id", "product_id", "customer_id"]
+    winners = cleaning.pick_latest(judged, "order_id", ["order_id", "landing_seq", "drop_date", *keys], F.col("reason").isNull())
+    unknown = (
+        F.when(~F.col("has_seller"), "unknown_seller")
+        .when(~F.col("has_product"), "unknown_product")
+        .when(~F.col("has_customer"), "unknown_customer")
     )
-    ranked = valid.join(winners, "landing_seq", "left").fillna(False, subset=["_is_winner"])
-    flagged = cleaning.with_key_flags(ranked, s.sellers, s.products, s.customers)
-    reason = (
-        F.when(~F.col("_is_winner"), F.lit("superseded"))
-        .when(~F.col("has_seller"), F.lit("unknown_seller"))
-        .when(~F.col("has_product"), F.lit("unknown_product"))
-        .when(~F.col("has_customer"), F.lit("unknown_customer"))
+    checked = cleaning.with_key_flags(winners, s.sellers, s.products, s.customers).select(
+        "landing_seq", F.lit(True).alias("_won"), unknown.alias("_unknown")
     )
-    columns = records.columns + ["reason"]
-    decided = flagged.withColumn("reason", reason).select(*columns)
-    return decided.unionByName(invalid.select(*columns))
+    reason = F.coalesce("reason", F.when(F.col("_won").isNull(), "superseded").otherwise(F.col("_unknown")))
+    return judged.join(checked, "landing_seq", "left").select(*records.columns, reason.alias("reason"))
 
 
 def write_quarantine(spark: SparkSession, landing_dir: str, path: str) -> DataFrame:
@@ -228,21 +224,19 @@ def orphan_key_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     s = silver(spark, landing_dir)
     winners = cleaning.winning_valid_orders(landing.order_records(spark, landing_dir))
 
-    def missing(dimension: str, column: str, dim: DataFrame, broadcast: bool) -> DataFrame:
-        keys = dim.select(column)
-        keys = F.broadcast(keys) if broadcast else keys
+    def missing(dimension: str, column: str, dim: DataFrame) -> DataFrame:
         return (
             winners.select(column)
-            .join(keys, column, "left_anti")
+            .join(dim.select(column), column, "left_anti")
             .groupBy(column)
             .agg(F.count(F.lit(1)).alias("n_orders"))
             .select(F.lit(dimension).alias("dimension"), F.col(column).alias("key_value"), "n_orders")
         )
 
     return (
-        missing("seller", "seller_id", s.sellers, True)
-        .unionByName(missing("product", "product_id", s.products, True))
-        .unionByName(missing("customer", "customer_id", s.customers, False))
+        missing("seller", "seller_id", s.sellers)
+        .unionByName(missing("product", "product_id", s.products))
+        .unionByName(missing("customer", "customer_id", s.customers))
     )
 
 

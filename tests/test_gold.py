@@ -5,7 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import customers, gold, history, sales
+from orderlake.plans import customers, gold, history, models, sales
+from orderlake.plans.common import written_silver
 from tests.compare import data_dir, diff_rows
 
 
@@ -75,3 +76,44 @@ def test_profile_snapshots(spark, tmp_path):
     before = sorted(map(str, snapshots.collect()))
     again = history.customer_profile_history(spark, folder, dates[:1], str(tmp_path))
     assert sorted(map(str, again.collect())) == before
+
+
+def same(found, expected):
+    """No difference between two tables' rows, over the columns of the second."""
+    return not diff_rows(found.select(*expected.columns).collect(), expected.collect())
+
+
+@pytest.fixture(scope="module")
+def silver_lake(spark, tmp_path_factory):
+    return written_silver(spark, data_dir("sf0.001"), str(tmp_path_factory.mktemp("silver")))
+
+
+def test_daily_sales_job_writes_the_results_of_its_day(spark, silver_lake, tmp_path):
+    day = "2026-03-10"
+    for _ in range(2):
+        counts = {r.table_name: r.n_rows for r in gold.daily_sales_job(spark, silver_lake, day, str(tmp_path)).collect()}
+    written = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+    on_day = F.col("order_date") == day
+    assert (counts["revenue_analysis"], counts["regression_results"]) == (1, 2) and counts["seller_analysis"] > 3
+    assert same(written("revenue_analysis"), sales.daily_revenue(spark, silver_lake).where(on_day))
+    assert same(written("seller_analysis"), sales.seller_daily_rank(spark, silver_lake).where(on_day))
+    assert same(written("category_analysis"), sales.category_daily_sales(spark, silver_lake).where(on_day))
+    assert same(written("anomaly_results").drop("anomaly_id"), sales.revenue_drop_anomalies(spark, silver_lake).where(on_day).drop("anomaly_id"))
+
+
+def test_customer_analytics_job_writes_the_single_results(spark, silver_lake, tmp_path):
+    gold.customer_analytics_job(spark, silver_lake, "2026-06-30", lake_path=str(tmp_path))
+    written = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+    assert same(written("kpi_monthly"), customers.kpi_monthly(spark, silver_lake).drop("run_date"))
+    assert same(written("kpi_country"), customers.kpi_country_by_seller(spark, silver_lake).drop("run_date"))
+    assert same(written("customer_anomalies"), customers.customer_anomalies(spark, silver_lake).drop("run_ts", "detected_at", "run_timestamp"))
+    assert same(written("top_countries"), customers.top_countries(spark, silver_lake))
+    r_squared = lambda metrics: metrics.where("metric_name = 'r_squared'").first().metric_value
+    assert r_squared(written("model_metrics")) == pytest.approx(r_squared(models.linear_metrics(spark, silver_lake)))
+
+
+def test_metric_lookup_reads_the_latest_run(spark):
+    rows = [("linear", "R_Squared", 0.87654, "2026-01-02"), ("linear", "r_squared", 0.1, "2026-01-01"), ("logit", "AUC", 0.5, "2026-01-01")]
+    metrics = spark.createDataFrame(rows, "model_name string, metric_name string, metric_value double, run_date string")
+    found = {r.metric: (r.metric_value, r.display_value) for r in gold.metric_lookup(metrics).collect()}
+    assert found == {"r_squared": (0.87654, 0.877), "auc": (None, None), "rmse": (None, None)}

@@ -54,5 +54,5 @@ def test_dates(spark):
 
 def test_trim_and_status_group(spark):
     assert one_col(spark, ["\t a b \r\n", None], trim_ws) == ["a b", None]
-    got = one_col(spark, [" Refunded ", "ANNULÉE", "pending", None, "completed"], status_group)
+    got = one_col(spark, ["\u00a0Refunded\f", "ANNULÉE", "pending", None, "completed"], status_group)
     assert got == ["Commandes annulées", "Commandes annulées", "Commandes validées", "Commandes validées", "Commandes validées"]
