@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import paired_blocks
@@ -128,21 +128,27 @@ def remove_repeats(docs: DataFrame, length: int = 200, block_rows: int = 4096, t
     require_checkpoint_dir(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("raw"))
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame], once: bool = False) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [stretches(raw, length) for raw in batch["raw"]]
             columns = {n: np.concatenate([f[n] for f in found]) for n in found[0]} if found else {}
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"], [len(f["low"]) for f in found]), **columns})
+            rows = pd.DataFrame({"doc_id": np.repeat(batch["doc_id"], [len(f["low"]) for f in found]), **columns})
+            if once and len(rows):
+                _, first, copies = np.unique(rows["name"], return_index=True, return_counts=True)
+                rows = rows.iloc[first].assign(copies=copies)
+            yield rows
 
-    runs = texts.mapInPandas(split, "doc_id long, anchor long, low long, high long, key long, name long")
     place = ["doc_id", "anchor", "low", "high"]
-    named = runs.groupBy("key", "name").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in place])
-    named = named.checkpoint()
+    runs_of = "doc_id long, anchor long, low long, high long, key long, name long"
+    # Each batch brings a stretch once. All with one key come together, so that stretches met nowhere else end here.
+    firsts = texts.mapInPandas(lambda batches: split(batches, once=True), f"{runs_of}, copies long")
+    named = firsts.repartition("key").groupBy("key", "name").agg(F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in place])
+    named = named.withColumn("names", F.count("*").over(Window.partitionBy("key"))).where("copies > 1 OR names > 1").checkpoint()
     repeated = named.where("copies > 1").select("key", "name")
+    runs = texts.mapInPandas(split, runs_of).select("doc_id", "low", "high", "key", "name")
     whole = runs.join(repeated, ["key", "name"]).select("doc_id", "low", (F.col("high") + length).alias("end"))
 
-    open_keys = named.groupBy("key").agg(F.count("*").alias("names")).where("names > 1").select("key")
-    contested = paired_blocks(named.join(open_keys, "key"), "key", "name", block_rows).checkpoint()
+    contested = paired_blocks(named.where("names > 1").drop("names"), "key", "name", block_rows).checkpoint()
     tasks = max(1, -(-contested.count() // task_rows))
     sides = contested.join(texts, "doc_id").select(
         *place,
