@@ -9,6 +9,7 @@ computed once and joined back as one broadcast row or a literal.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,24 +45,31 @@ METRICS = [
 ]
 
 
-def latest_order_date(orders: DataFrame) -> DataFrame:
-    """One row, ``last_order_date``: the latest order date over all orders."""
-    return orders.agg(F.max("order_date").alias("last_order_date"))
+def latest_order_date(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``last_order_date``: the latest order date over all orders, or for each value of ``by``."""
+    return orders.groupBy(*by).agg(F.max("order_date").alias("last_order_date"))
 
 
-def customer_metrics(orders: DataFrame) -> DataFrame:
+def _with_last_order(rows: DataFrame, orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    last = F.broadcast(latest_order_date(orders, by))
+    return rows.join(last, [*by], "left") if by else rows.crossJoin(last)
+
+
+def customer_metrics(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer with orders: spend, orders, mean order value, products, recency, quantities.
 
-    Silver orders hold one row per order, so counting rows counts orders.
+    Silver orders hold one row per order, so counting rows counts orders. ``by`` names columns
+    that tell several states of the orders apart, such as a run date.
     """
-    per = orders.groupBy("customer_id").agg(
+    per = orders.groupBy(*by, "customer_id").agg(
         F.sum("total_amount").alias("_spend"),
         F.count(F.lit(1)).alias("purchase_frequency"),
         F.countDistinct("product_id").alias("unique_products"),
         F.max("order_date").alias("_last"),
         F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
     )
-    return per.crossJoin(F.broadcast(latest_order_date(orders))).select(
+    return _with_last_order(per, orders, by).select(
+        *by,
         "customer_id",
         money(F.col("_spend")).alias("total_spend"),
         "purchase_frequency",
@@ -73,28 +81,28 @@ def customer_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_seller_country(orders: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Attach the seller's country (sellers are a bounded dimension: broadcast)."""
-    return orders.join(sellers.select("seller_id", "country"), "seller_id", "left")
+def with_seller_country(orders: DataFrame, sellers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach the seller's country."""
+    return orders.join(sellers.select(*by, "seller_id", "country"), [*by, "seller_id"], "left")
 
 
-def customer_modal_country(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+def customer_modal_country(orders: DataFrame, sellers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The seller country each customer ordered from most; ties go to the smallest value."""
     counted = (
-        with_seller_country(orders, sellers)
+        with_seller_country(orders, sellers, by)
         .where(F.col("country").isNotNull())
-        .groupBy("customer_id", "country")
+        .groupBy(*by, "customer_id", "country")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    best = counted.groupBy("customer_id").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "country")).alias("_b"))
-    return best.select("customer_id", F.col("_b.country").alias("country"))
+    best = counted.groupBy(*by, "customer_id").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "country")).alias("_b"))
+    return best.select(*by, "customer_id", F.col("_b.country").alias("country"))
 
 
-def profile_base(customers: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+def profile_base(customers: DataFrame, orders: DataFrame, sellers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Customer profile without the high-value flag."""
-    metrics = customer_metrics(orders)
-    modal = customer_modal_country(orders, sellers)
-    last = F.broadcast(latest_order_date(orders))
+    key = [*by, "customer_id"]
+    metrics = customer_metrics(orders, by)
+    modal = customer_modal_country(orders, sellers, by)
     zero = {
         "total_spend": F.lit(0).cast("decimal(18,2)"),
         "purchase_frequency": F.lit(0).cast("long"),
@@ -104,9 +112,9 @@ def profile_base(customers: DataFrame, orders: DataFrame, sellers: DataFrame) ->
         "total_quantity": F.lit(0).cast("long"),
         "avg_quantity_per_order": F.lit(0.0),
     }
-    joined = customers.join(metrics, "customer_id", "left").join(modal, "customer_id", "left").crossJoin(last)
+    joined = _with_last_order(customers.join(metrics, key, "left").join(modal, key, "left"), orders, by)
     return joined.select(
-        "customer_id",
+        *key,
         "email",
         "city",
         "signup_date",
@@ -137,6 +145,18 @@ def customer_profile(customers: DataFrame, orders: DataFrame, sellers: DataFrame
     return flag_above(base, "total_spend", median, "high_value_customer").select(*PROFILE_COLUMNS)
 
 
+def profile_snapshots(customers: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The customer profile of every ``run_date``, a column of all three tables, with that date's own median."""
+    require_checkpoint_dir(orders.sparkSession)
+    base = profile_base(customers, orders, sellers, ["run_date"]).checkpoint()
+    medians = F.lit(None).cast("double")
+    for (day,) in base.select("run_date").distinct().collect():
+        on_day = F.col("run_date") == F.lit(day)
+        medians = F.when(on_day, F.lit(exact_median(base.where(on_day), "total_spend"))).otherwise(medians)
+    high = F.coalesce((F.col("total_spend").cast("double") > medians).cast("int"), F.lit(0))
+    return base.withColumn("high_value_customer", high).select("run_date", *PROFILE_COLUMNS)
+
+
 def approx_high_value_flag(profile: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """High-value flag with the spend median from a rank-bounded sketch (error n / accuracy)."""
     median = profile.agg(F.percentile_approx(F.col("total_spend").cast("double"), 0.5, accuracy).alias("m")).first().m

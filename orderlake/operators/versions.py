@@ -46,6 +46,21 @@ def order_versions(orders: DataFrame, sellers: DataFrame, products: DataFrame, c
     )
 
 
+def dimension_versions(qualified: DataFrame, key: str) -> DataFrame:
+    """Every version of a dimension's rows, from its qualifying records, with the span of drops that it held."""
+    rest = [c for c in qualified.columns if c not in (key, "drop_date", "landing_seq")]
+    landed = qualified.groupBy(key, "drop_date").agg(F.min_by(F.struct(*rest), "landing_seq").alias("row"))
+    following = F.lead("drop_date").over(Window.partitionBy(key).orderBy("drop_date"))
+    return landed.select(key, "row.*", F.col("drop_date").alias("known_from"), following.alias("known_until"))
+
+
+def at_run_dates(versions: DataFrame, run_dates: list[str]) -> DataFrame:
+    """The versions that held at each run date, with ``run_date`` in place of their span."""
+    held = lambda day: (F.col("known_from") <= day) & (F.col("known_until").isNull() | (F.col("known_until") > day))
+    days = F.filter(F.array(*map(F.lit, run_dates)), held)
+    return versions.withColumn("run_date", F.explode(days)).drop("known_from", "known_until")
+
+
 def order_changes(versions: DataFrame) -> DataFrame:
     """Each version twice: ``change`` is 1 at the drop that brings it and -1 at the one that replaces it."""
     moments = F.array(

@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators import cleaning
 from orderlake.operators import versions as ops
-from orderlake.operators.customers import PROFILE_COLUMNS, customer_profile
-from orderlake.plans.common import build_silver, scratch_lake
+from orderlake.operators.customers import PROFILE_COLUMNS, profile_snapshots
+from orderlake.plans.common import scratch_lake
 from orderlake.plans.sql_text import with_silver
 from orderlake.sources import lake, landing
 
@@ -108,13 +109,19 @@ def customer_profile_history(
     """Write the customer profile as known at each run date and return all snapshots.
 
     Run dates default to the latest drop of each month. A snapshot reads only records that
-    had landed by its run date; a rerun replaces its own snapshot and leaves the others.
+    had landed by its run date; a rerun replaces its own snapshot and leaves the others. All
+    snapshots come from one pass over the versions of orders, sellers and customers.
     """
     path = f"{lake_path or scratch_lake(spark, 'profiles')}/customer_profile"
-    for day in map(str, run_dates or month_end_drops(spark, landing_dir)):
-        known = build_silver(spark, landing_dir, last_drop=day)
-        snapshot = customer_profile(known.customers, known.orders, known.sellers)
-        lake.overwrite_partitions(snapshot.withColumn("run_date", F.lit(day).cast("date")), path, "run_date")
+    days = [*map(str, run_dates or month_end_drops(spark, landing_dir))]
+    customers = cleaning.qualified_customers(landing.customer_records(spark, landing_dir))
+    sellers = cleaning.qualified_sellers(landing.seller_records(spark, landing_dir))
+    snapshots = profile_snapshots(
+        ops.at_run_dates(ops.dimension_versions(customers, "customer_id"), days),
+        ops.at_run_dates(_versions(spark, landing_dir), days),
+        ops.at_run_dates(ops.dimension_versions(sellers, "seller_id"), days),
+    )
+    lake.overwrite_partitions(snapshots.withColumn("run_date", F.to_date("run_date")), path, "run_date")
     return spark.read.parquet(path).select("run_date", *PROFILE_COLUMNS)
 
 

@@ -5,8 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.customers import customer_profile
 from orderlake.plans import customers, gold, history, models, sales
-from orderlake.plans.common import written_silver
+from orderlake.plans.common import build_silver, written_silver
 from tests.compare import data_dir, diff_rows
 
 
@@ -64,8 +65,9 @@ def test_profile_snapshots(spark, tmp_path):
     folder = data_dir("sf0.001")
     dates = ["2025-07-31", "2026-06-30"]
     snapshots = history.customer_profile_history(spark, folder, dates, str(tmp_path))
-    last = snapshots.where(F.col("run_date") == dates[1]).drop("run_date")
-    assert not diff_rows(last.collect(), customers.customer_profile(spark, folder).collect())
+    for day in dates:
+        known = build_silver(spark, folder, last_drop=day)
+        assert same(snapshots.where(F.col("run_date") == day), customer_profile(known.customers, known.orders, known.sellers))
     movement = history.high_value_segment(snapshots).groupBy("run_date").agg(
         F.sum("n_high_value").alias("size"), F.sum("n_entered").alias("entered"), F.sum("n_left").alias("gone")
     )
