@@ -35,6 +35,11 @@ from orderlake.sources import landing, row_log
 
 #: Batches after which a table's current rows are merged into one copy.
 MERGE_EVERY = 32
+#: Keyed state lives in RocksDB on the executors' disks, so that it needn't fit in memory; checkpoints hold its changes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 KEYS = {
     "sellers": ["seller_id"],
     "products": ["product_id"],
@@ -87,13 +92,21 @@ def feed_stream(spark: SparkSession, layout: StreamLayout, name: str, max_files:
 
 
 def _start_upsert(df: DataFrame, layout: StreamLayout, name: str) -> StreamingQuery:
-    return (
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    query = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", layout.checkpoint(name))
         .foreachBatch(upsert_by_key(layout.table(name), KEYS[name]))
         .trigger(availableNow=True)
         .start()
     )
+    # A query keeps the settings that it started with.
+    for key, value in before.items():
+        conf.set(key, value) if value is not None else conf.unset(key)
+    return query
 
 
 def _latest_struct(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
