@@ -24,20 +24,20 @@ def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: in
     are one window. A column that is called `name` already is replaced.
     """
     rest = [c for c in docs.columns if c != name]
-    spaced, least = (f"{name} {step} {'_'.join(rest)}" for step in ("spaced", "least"))
+    spaced, cut, least = (f"{name} {step} {'_'.join(rest)}" for step in ("spaced", "runs", "least"))
     trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE))
     # A run starts at every character, but not within one that takes two UTF-16 units.
     every_run = rf"(?s)(?=(.{{{k}}}))"
-    cut = lambda pattern: F.regexp_extract_all(spaced, F.lit(pattern), F.lit(1))
+    matches = lambda pattern: F.regexp_extract_all(spaced, F.lit(pattern), F.lit(1))
     runs = (
         F.when(F.col(spaced) == "", F.array().cast("array<string>"))
         .when(F.length(spaced) <= k, F.array(spaced))
-        .when(F.col(spaced).rlike(r"[\x{10000}-\x{10FFFF}]"), cut(every_run + r"(?![\uDC00-\uDFFF])"))
-        .otherwise(cut(every_run))
+        .when(F.col(spaced).rlike(r"[\x{10000}-\x{10FFFF}]"), matches(every_run + r"(?![\uDC00-\uDFFF])"))
+        .otherwise(matches(every_run))
     )
     # The hash stands above the position counted backwards, so that the minimum prefers the rightmost.
-    keys = F.transform(runs, lambda run, i: F.xxhash64(run).bitwiseOR(F.lit(LAST)) - i)
-    found = docs.withColumn(spaced, F.regexp_replace(trimmed, f"[{SPACE}]+", " ")).withColumn(least, keys)
+    keys = F.transform(cut, lambda run, i: F.xxhash64(run).bitwiseOR(F.lit(LAST)) - i)
+    found = docs.withColumn(spaced, F.regexp_replace(trimmed, f"[{SPACE}]+", " ")).withColumn(cut, runs).withColumn(least, keys)
     # Minima of ever wider windows; past the end a window holds fewer hashes.
     width = 1
     while width < window:
@@ -56,6 +56,5 @@ def winnow(docs: DataFrame, text: str = "text", name: str = "fingerprint", k: in
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared hashes as a part of the mean number of hashes, 0 to 1; two texts without hashes are alike."""
-    a, b = F.array_distinct(a), F.array_distinct(b)
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, F.lit(1.0)).otherwise(2 * F.size(F.array_intersect(a, b)) / both)
+    both = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
+    return F.coalesce(F.try_divide(2.0 * F.size(F.array_intersect(a, b)), both), F.lit(1.0))
