@@ -106,8 +106,8 @@ def near_duplicates(
     with fewer words is one shingle; one without words is linked with nothing. Rows that
     share a doc_id are kept or dropped together; a row without one is kept and linked with nothing.
 
-    Two documents at the limit of 75 % agree in fewer than 32 of 64 coordinates once in a
-    million cases; all other steps are exact.
+    Two documents at the limit of 75 % agree in fewer than 32 of 64 coordinates, and so stay
+    apart, in about 5 of a million cases; all other steps are exact.
     """
     require_checkpoint_dir(docs.sparkSession)
     sets = shingle_sets(docs, k, coordinates).checkpoint()
