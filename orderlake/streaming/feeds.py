@@ -135,7 +135,7 @@ def run_dimension_streams(spark: SparkSession, layout: StreamLayout, max_files:
 
 
 def run_order_streams(spark: SparkSession, layout: StreamLayout, max_files: int | None = None) -> None:
-    """Keep order winners and per-drop first copies current; quarantine invalid records."""
+    """Keep order winners and per-drop first copies current; quarantine invalid records as landed, with the reason."""
     records = feed_stream(spark, layout, landing.ORDER_RECORDS, max_files)
     typed = cleaning.typed_orders(records)
     valid = typed.where(F.col("reason").isNull()).drop("reason")
@@ -145,8 +145,8 @@ def run_order_streams(spark: SparkSession, layout: StreamLayout, max_files: int
         F.min_by(F.struct(*[c for c in cleaning.ORDER_COLUMNS if c != "order_id"]), F.col("landing_seq")).alias("_f")
     ).select("drop_date", "order_id", "_f.*")
     quarantine = (
-        typed.where(F.col("reason").isNotNull() & (F.col("reason") != "after_drop"))
-        .select("landing_seq", "drop_date", "order_id", "reason")
+        cleaning.with_rejection_reason(records)
+        .where(F.col("reason").isNotNull())
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", layout.table("quarantine"))
