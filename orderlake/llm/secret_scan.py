@@ -10,7 +10,7 @@ part, what remains is looked at piece by piece.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ HEX = r"[0-9a-f]{24,}"
 #: Characters that a string found by its entropy has at least.
 SHORTEST = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
+#: Characters in the blocks that a text is cut into.
+BLOCK = 1024
 KINDS = ("assign", "access", "hex", "entropy")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Upper and lower case as in no word or joinedWords: a capital with a single small letter that is no short word, or two acronyms in one.
@@ -47,32 +49,76 @@ ALLOWED = (
 )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """0, then what `join` makes of 0 and the first value, the first two, and so on up to all of them.
+
+    An array can grow only by being copied. Values are therefore joined in blocks of about the
+    square root of their number, and the blocks' own results are joined the same way.
+    """
+    scan = lambda block: F.aggregate(
+        block, F.array(F.lit(0)), lambda done, v: F.concat(done, F.array(join(F.element_at(done, -1), v)))
+    )
+
+    def in_blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        firsts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), width)).otherwise(F.expr("CAST(array() AS array<int>)"))
+        return F.transform(firsts, lambda at: scan(F.slice(values, at, width)))
+
+    def joined(blocks: Column) -> Column:
+        before = F.slice(scan(F.transform(blocks, lambda b: F.element_at(b, -1))), F.lit(1), F.size(blocks))
+        whole = F.zip_with(
+            blocks, before, lambda block, left: F.transform(F.slice(block, F.lit(2), F.size(block)), lambda v: join(left, v))
+        )
+        return F.concat(F.array(F.lit(0)), F.flatten(whole))
+
+    return _bound(_bound(values, in_blocks), joined)
+
+
 def _spans(text: Column, pattern: str, matches: Column) -> Column:
     """Start and end (code points, end exclusive) of each match, from the lengths of matches and of the text between."""
-    parts = F.zip_with(
-        F.split(text, pattern), matches, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit"))
-    )
-    start = F.struct(
-        F.lit(0).alias("at"), F.lit(None).cast("array<struct<start:int,end:int,hit:string>>").alias("spans")
-    )
-    step = lambda acc, part: F.struct(
-        (acc["at"] + part["gap"] + F.coalesce(F.length(part["hit"]), F.lit(0))).alias("at"),
-        F.when(part["hit"].isNull(), acc["spans"])
-        .otherwise(
-            F.concat(
-                F.coalesce(acc["spans"], F.expr("CAST(array() AS array<struct<start:int,end:int,hit:string>>)")),
-                F.array(
-                    F.struct(
-                        (acc["at"] + part["gap"]).alias("start"),
-                        (acc["at"] + part["gap"] + F.length(part["hit"])).alias("end"),
-                        part["hit"].alias("hit"),
-                    )
-                ),
-            )
+
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: p["gap"] + F.length(p["hit"])), lambda a, b: a + b)
+        spans = F.zip_with(
+            parts,
+            F.slice(ends, F.lit(1), F.size(parts)),
+            lambda p, at: F.struct(
+                (at + p["gap"]).alias("start"), (at + p["gap"] + F.length(p["hit"])).alias("end"), p["hit"].alias("hit")
+            ),
         )
-        .alias("spans"),
-    )
-    return F.when(F.size(matches) > 0, F.aggregate(parts, start, step)["spans"])
+        return spans
+
+    gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(matches))
+    parts = F.zip_with(gaps, matches, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
+    return F.when(F.size(matches) > 0, _bound(parts, placed))
+
+
+def replaced(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """The text with `fill` in place of its spans, which come in order of their starts and may overlap.
+
+    `fill` gets a span and the end of all spans before it. The text is cut into blocks
+    first, as finding a place in it takes time with the length of the text before that place.
+    """
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        some = F.slice(blocks, first + 1, F.ceil(end / BLOCK).cast("int") - first)
+        return F.when(start < end, F.substring(F.array_join(some, ""), start - first * BLOCK + 1, end - start)).otherwise("")
+
+    def pieces(blocks: Column, spans: Column) -> Column:
+        reached = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        piece = lambda at, s: F.concat(
+            cut(blocks, at, F.coalesce(s["start"], F.size(blocks) * BLOCK)), F.coalesce(fill(s, at), F.lit(""))
+        )
+        return F.array_join(F.zip_with(reached, spans, piece), "")
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return _bound(blocks, lambda blocks: _bound(spans, lambda spans: pieces(blocks, spans)))
 
 
 def window_entropy(value: Column, window: int) -> Column:
@@ -124,27 +170,6 @@ def _random_enough(value: Column, window: int, limits: Sequence[tuple[str, float
     return F.when(listed | (limit > 8), F.lit(False)).otherwise(window_entropy(value, window) >= limit)
 
 
-def _outside(span: Column, taken: Column) -> Column:
-    """The pieces of a span that lie outside the taken ones, where they are long enough for a secret."""
-    touching = F.filter(taken, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    piece = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
-    begin = F.struct(span["start"].alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int>>)").alias("pieces"))
-    step = lambda acc, b: F.struct(
-        F.greatest(acc["at"], b["end"]).alias("at"), F.concat(acc["pieces"], piece(acc["at"], b["start"])).alias("pieces")
-    )
-    pieces = F.aggregate(
-        F.array_sort(touching), begin, step, lambda acc: F.concat(acc["pieces"], piece(acc["at"], span["end"]))
-    )
-    return F.transform(
-        F.filter(pieces, lambda p: p["end"] - p["start"] >= SHORTEST),
-        lambda p: F.struct(
-            p["start"],
-            p["end"],
-            F.substring(span["hit"], p["start"] - span["start"] + 1, p["end"] - p["start"]).alias("hit"),
-        ),
-    )
-
-
 def find_secrets(
     docs: DataFrame,
     keep: Sequence[str] = ("doc_id",),
@@ -159,16 +184,10 @@ def find_secrets(
     A NULL or empty text has an empty array.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select(
-        F.struct(*keep).alias("kept"),
-        text.alias("text"),
-        F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)).alias("assign"),
-        F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)).alias("access"),
-        F.regexp_extract_all(text, F.lit(HEX), F.lit(0)).alias("hex"),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("entropy"),
-    )
-    patterns = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, CANDIDATE), strict=True))
-    spans = found.select("kept", *[_spans(F.col("text"), p, F.col(k)).alias(k) for k, p in patterns.items()])
+    patterns = dict(zip(KINDS, (ASSIGN, ACCESS, HEX), strict=False))
+    matches = {k: F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()}
+    found = docs.select(F.struct(*keep).alias("kept"), text.alias("text"), *matches.values())
+    spans = found.select("kept", "text", *[_spans(F.col("text"), p, F.col(k)).alias(k) for k, p in patterns.items()])
     value_long = lambda s: F.length(F.regexp_extract(s["hit"], ASSIGN, 2)) >= 6
     kind = lambda name: F.coalesce(
         F.transform(
@@ -178,8 +197,13 @@ def find_secrets(
         F.expr("CAST(array() AS array<struct<start:int,rank:int,end:int,hit:string>>)"),
     )
     spans = spans.withColumn("assign", F.filter("assign", value_long))
-    spans = spans.select("kept", "entropy", F.concat(kind("assign"), kind("access"), kind("hex")).alias("base"))
-    spans = spans.withColumn("entropy", F.flatten(F.transform("entropy", lambda s: _outside(s, F.col("base")))))
+    spans = spans.select("kept", "text", F.array_sort(F.concat(kind("assign"), kind("access"), kind("hex"))).alias("base"))
+    # What the patterns have found is blanked out, so that candidates are the pieces around it.
+    blank = lambda s, reached: F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], reached))
+    rest = F.when(F.size("base") == 0, F.col("text")).otherwise(replaced(F.col("text"), F.col("base"), blank))
+    spans = spans.select("kept", "base", rest.alias("rest"))
+    spans = spans.select("kept", "base", "rest", F.regexp_extract_all("rest", F.lit(CANDIDATE), F.lit(0)).alias("entropy"))
+    spans = spans.select("kept", "base", _spans(F.col("rest"), CANDIDATE, F.col("entropy")).alias("entropy"))
     spans = spans.withColumn(
         "entropy", F.filter("entropy", lambda s: _random_enough(s["hit"], window, limits, allowed))
     )
@@ -193,21 +217,9 @@ def redact(docs: DataFrame, columns: Sequence[str], mask: str = "<{}>") -> DataF
     secrets, and NULL texts, stay as they are.
     """
     found = find_secrets(docs, keep=columns)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     kinds = F.array(*[F.lit(mask.format(k)) for k in KINDS])
-
-    def step(acc: Column, s: Column) -> Column:
-        clear = s["start"] >= acc["at"]
-        gap = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(clear, F.concat(acc["out"], gap, F.get(kinds, s["rank"]))).otherwise(acc["out"]).alias("out"),
-        )
-
-    done = F.aggregate("secrets", start, step)
-    clean = F.when(F.size("secrets") == 0, F.col("text")).otherwise(
-        F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    )
+    masked = lambda s, reached: F.when(s["start"] >= reached, F.get(kinds, s["rank"]))
+    clean = F.when(F.size("secrets") == 0, F.col("text")).otherwise(replaced(F.col("text"), F.col("secrets"), masked))
     out = found.withColumn("clean", clean)
     fresh = {"text": F.col("clean"), "n_chars": F.coalesce(F.length("clean").cast("long"), F.col("n_chars"))}
     return out.select(*[fresh.get(c, F.col(c)).alias(c) for c in columns])
