@@ -7,9 +7,9 @@ documents alike enough agree in at least `matches` coordinates, so
 * a document with fewer values that occur elsewhere is skipped;
 * the others need posting only under their rarest values: all but `matches` - 1.
 
-Documents that meet in a posting list come together in a cluster. There the coordinates
-in which two of them agree are counted, and pairs at the threshold are confirmed on the
-full shingle sets. Documents with equal sets are one from the start.
+Documents that meet in a posting list come together in a cluster. There the collisions of
+each document are counted by merging its short posting lists and skipping the long ones,
+and pairs at the threshold are confirmed on the full shingle sets. Documents with equal sets are one from the start.
 """
 
 from __future__ import annotations
@@ -28,12 +28,11 @@ from orderlake.session import require_checkpoint_dir
 
 
 def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The smallest 32-bit hash of the shingles for each factor."""
-    least = np.full(len(factors), 2**32 - 1, np.uint64)
+    """The smallest 64-bit hash of the shingles for each factor; documents agree only where they share a shingle."""
+    least = np.full(len(factors), 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 2048):
-        hashed = (shingles[at : at + 2048] * factors[:, None]) >> np.uint64(32)
-        np.minimum(least, hashed.min(1), out=least)
-    return least.astype(np.uint32)
+        np.minimum(least, (shingles[at : at + 2048] * factors[:, None]).min(1), out=least)
+    return least.view(np.int64)
 
 
 def _factors(coordinates: int) -> np.ndarray:
@@ -49,7 +48,7 @@ def shingle_sets(docs: DataFrame, k: int, coordinates: int) -> DataFrame:
             rows = []
             for s in many_shingles(batch["text"], k):
                 code = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-                rows.append((len(s), code, signature(s, factors).astype(np.int64) if len(s) else None))
+                rows.append((len(s), code, signature(s, factors) if len(s) else None))
             counts, codes, signatures = zip(*rows, strict=True) if rows else ((), (), ())
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"], "n_shingles": counts, "set_code": codes, "signature": signatures}
@@ -62,7 +61,7 @@ def shingle_sets(docs: DataFrame, k: int, coordinates: int) -> DataFrame:
 def postings(signatures: DataFrame, matches: int) -> DataFrame:
     """`doc_id` and `token` for the coordinate-value pairs under which a document must be posted."""
     tokens = signatures.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
-        "doc_id", F.shiftleft("value", 16).bitwiseOR(F.col("coordinate").cast("long")).alias("token")
+        "doc_id", F.xxhash64("coordinate", "value").alias("token")
     )
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     ranked = (
@@ -75,6 +74,35 @@ def postings(signatures: DataFrame, matches: int) -> DataFrame:
     return ranked.select("doc_id", F.explode(rarest["token"]).alias("token"))
 
 
+class _Postings:
+    """The rows of a cell under each of their coordinate-value pairs, to count in how many two rows collide."""
+
+    def __init__(self, signs: np.ndarray, matches: int) -> None:
+        self.signs, self.matches = signs, matches
+        places = [np.unique(column, return_inverse=True)[1] for column in signs.T]
+        first = np.cumsum([0, *(p.max() + 1 for p in places)])
+        self.tokens = np.column_stack(places) + first[:-1]
+        self.rows = np.argsort(self.tokens, axis=None, kind="stable") // signs.shape[1]
+        self.ends = np.concatenate(([0], np.cumsum(np.bincount(self.tokens.ravel(), minlength=first[-1]))))
+
+    def colliding(self, row: int, wanted: np.ndarray) -> np.ndarray:
+        """Rows among those `wanted` (a mask) that collide with this one in at least `matches` coordinates.
+
+        Such a row stands in one of the shortest lists, all but `matches` - 1. Only these are
+        merged; the long ones are skipped, and looked at just for the rows found so far.
+        """
+        if not wanted.any():
+            return np.zeros(0, np.int64)
+        tokens = self.tokens[row]
+        sizes = self.ends[tokens + 1] - self.ends[tokens]
+        prefix = tokens[np.argsort(sizes, kind="stable")[: len(tokens) - self.matches + 1]]
+        met = np.zeros(len(self.signs), bool)
+        for token in prefix[self.ends[prefix + 1] - self.ends[prefix] > 1]:
+            met[self.rows[self.ends[token] : self.ends[token + 1]]] = True
+        found = np.flatnonzero(met & wanted)
+        return found[(self.signs[found] == self.signs[row]).sum(1) >= self.matches]
+
+
 def _confirmed(
     ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], signs: np.ndarray, matches: int, percent: int
 ) -> list[tuple[int, int]]:
@@ -83,10 +111,10 @@ def _confirmed(
     Where two blocks meet, pairs within one of them are left to the task that has that block alone.
     """
     alone = len(set(blocks)) == 1
-    root = np.arange(len(ids))
+    postings = _Postings(signs, matches)
+    root, row = np.arange(len(ids)), np.arange(len(ids))
     for i in range(1, len(ids)):
-        agree = (signs[:i] == signs[i]).sum(1)
-        for j in np.flatnonzero((agree >= matches) & (alone | (blocks[:i] != blocks[i]))):
+        for j in postings.colliding(i, (row < i) & (root != root[i]) & (alone | (blocks != blocks[i]))):
             if root[i] == root[j]:
                 continue
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -97,7 +125,7 @@ def _confirmed(
 
 
 def near_duplicates(
-    docs: DataFrame, k: int = 5, percent: int = 75, coordinates: int = 64, matches: int = 32, block_rows: int = 1024
+    docs: DataFrame, k: int = 5, percent: int = 75, coordinates: int = 64, matches: int = 24, block_rows: int = 1024
 ) -> DataFrame:
     """Groups of documents linked by sets of `k`-word shingles that share `percent` % of their union.
 
@@ -106,8 +134,8 @@ def near_duplicates(
     with fewer words is one shingle; one without words is linked with nothing. Rows that
     share a doc_id are kept or dropped together; a row without one is kept and linked with nothing.
 
-    Two documents at the limit of 75 % agree in fewer than 32 of 64 coordinates, and so stay
-    apart, in about 5 of a million cases; all other steps are exact.
+    Two documents at the limit of 75 % agree in fewer than 24 of 64 coordinates, and so stay
+    apart, in about 5 of 100 billion cases; all other steps are exact.
     """
     require_checkpoint_dir(docs.sparkSession)
     sets = shingle_sets(docs, k, coordinates).checkpoint()
