@@ -4,7 +4,7 @@ An envelope is the folder ``drop_date=<date>`` of a JSON dataset, with one folde
 in it for each entity. Each line holds one slice of one entity's records, in landing
 order, every field kept as text. Slices hold the records whose ``landing_seq`` falls in
 one block of ``slice_size`` positions, so no line (and no task building it) grows with a
-whole day's volume. Rewriting a date replaces the entities that are written, no others.
+whole day's volume. The files are gzipped, as the records' text is mostly repeated. Rewriting a date replaces the entities that are written, no others.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def write_envelopes(slices: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("drop_date", "entity")
-        .json(path)
+        .json(path, compression="gzip")
     )
 
 

@@ -48,6 +48,17 @@ def test_backfill_in_one_or_many_chunks_agrees(spark, tmp_path):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
 
 
+def test_envelopes_take_less_room_than_their_records(spark, tmp_path):
+    # Made-up sellers.
+    rows = [(i, "2025-07-01", f"S{i}", f"Seller {i}", "PT", "2021-08-01") for i in range(5000)]
+    sellers = spark.createDataFrame(rows, landing.SELLER_RECORD_SCHEMA)
+    path = tmp_path / "bronze"
+    bronze.write_envelopes(bronze.envelope_slices({landing.SELLER_RECORDS: sellers}), str(path))
+    assert sum(f.stat().st_size for f in path.rglob("part-*")) < sum(len("".join(r[1:])) for r in rows)
+    back = bronze.unpack(bronze.read_envelopes(spark, str(path)), "sellers")
+    assert sorted(map(tuple, back.select(*sellers.columns).collect())) == rows
+
+
 def test_envelope_round_trip_keeps_records_and_order(spark, tmp_path):
     folder = data_dir("sf0.001")
     path = str(tmp_path / "bronze")
