@@ -61,6 +61,34 @@ def at_run_dates(versions: DataFrame, run_dates: list[str]) -> DataFrame:
     return versions.withColumn("run_date", F.explode(days)).drop("known_from", "known_until")
 
 
+def run_date_changes(versions: DataFrame, run_dates: list[str]) -> DataFrame:
+    """The versions at the run dates that bring or end them, so that sums over time count each where it held.
+
+    ``change`` is 1 at the first run date that holds a version and -1 at the first that no
+    longer does. A largest or smallest value can't be taken back like a sum, so a version that
+    ends (``lasts`` is false) is also listed with a ``change`` of 0 at each run date that holds it.
+    """
+    days = F.array(*map(F.lit, run_dates))
+    reached = lambda column: F.array_min(F.filter(days, lambda day: day >= F.col(column)))
+    spans = versions.withColumns({"_first": reached("known_from"), "_after": reached("known_until")})
+    held = F.filter(days, lambda day: (day >= F.col("_first")) & (day < F.col("_after")))
+    at = lambda day, change: F.struct(day.alias("run_date"), F.lit(change).alias("change"))
+    moments = F.concat(F.array(at(F.col("_first"), 1), at(F.col("_after"), -1)), F.transform(held, lambda day: at(day, 0)))
+    return (
+        spans.where("_first IS NOT NULL AND (_after IS NULL OR _first < _after)")
+        .select(*versions.drop("known_from", "known_until").columns, F.col("_after").isNull().alias("lasts"), F.inline(moments))
+        .where("run_date IS NOT NULL")
+    )
+
+
+def country_versions(sellers: DataFrame) -> DataFrame:
+    """The spans over which each seller had one country, from the versions of the sellers' rows."""
+    by_time = Window.partitionBy("seller_id").orderBy("known_from")
+    moved = sellers.withColumn("_before", F.lag(F.struct("country")).over(by_time))
+    moved = moved.where(~F.struct("country").eqNullSafe(F.col("_before")))
+    return moved.select("seller_id", "country", "known_from", F.lead("known_from").over(by_time).alias("known_until"))
+
+
 def order_changes(versions: DataFrame) -> DataFrame:
     """Each version twice: ``change`` is 1 at the drop that brings it and -1 at the one that replaces it."""
     moments = F.array(

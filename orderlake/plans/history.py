@@ -113,13 +113,14 @@ def customer_profile_history(
     snapshots come from one pass over the versions of orders, sellers and customers.
     """
     path = f"{lake_path or scratch_lake(spark, 'profiles')}/customer_profile"
-    days = [*map(str, run_dates or month_end_drops(spark, landing_dir))]
+    days = sorted({*map(str, run_dates or month_end_drops(spark, landing_dir))})
     customers = cleaning.qualified_customers(landing.customer_records(spark, landing_dir))
     sellers = cleaning.qualified_sellers(landing.seller_records(spark, landing_dir))
     snapshots = profile_snapshots(
-        ops.at_run_dates(ops.dimension_versions(customers, "customer_id"), days),
-        ops.at_run_dates(_versions(spark, landing_dir), days),
-        ops.at_run_dates(ops.dimension_versions(sellers, "seller_id"), days),
+        ops.dimension_versions(customers, "customer_id"),
+        _versions(spark, landing_dir),
+        ops.dimension_versions(sellers, "seller_id"),
+        days,
     )
     lake.overwrite_partitions(snapshots.withColumn("run_date", F.to_date("run_date")), path, "run_date")
     return spark.read.parquet(path).select("run_date", *PROFILE_COLUMNS)
