@@ -108,11 +108,20 @@ def daily_sales_job(spark: SparkSession, landing_dir: str, day: dt.date | str |
     return _summary(spark, paths)
 
 
-def model_results(spark: SparkSession, landing_dir: str, run_date: dt.date | str | None = None, lake_path: str | None = None) -> DataFrame:
-    """Write both models' coefficients and metrics for the run date; return the coefficient table read back."""
+def model_results(
+    spark: SparkSession,
+    landing_dir: str,
+    run_date: dt.date | str | None = None,
+    lake_path: str | None = None,
+    prof: DataFrame | None = None,
+) -> DataFrame:
+    """Write both models' coefficients and metrics for the run date; return the coefficient table read back.
+
+    ``prof`` is the customer profile where it has been built before.
+    """
     run_date = str(run_date or run_stamp(spark, landing_dir)[0])
     lake_path = lake_path or scratch_lake(spark, "models")
-    coefficients, metrics = model_plans.model_tables(spark, landing_dir, run_date)
+    coefficients, metrics = model_plans.model_tables(spark, landing_dir, run_date, prof)
     write_by_run_date(coefficients, f"{lake_path}/model_coefficients")
     write_by_run_date(metrics, f"{lake_path}/model_metrics")
     return spark.read.parquet(f"{lake_path}/model_coefficients").where(F.col("run_date") == F.lit(run_date).cast("date")).select(
@@ -149,12 +158,16 @@ def metric_lookup(metrics: DataFrame, names: dict[str, int] | None = None) -> Da
 
 
 def latest_model_metrics(spark: SparkSession, landing_dir: str, lake_path: str | None = None) -> DataFrame:
-    """Write the model tables for two run dates, then look up the headline metrics of the latest run."""
+    """Write the model tables for two run dates, then look up the headline metrics of the latest run.
+
+    Both runs fit their models on one profile, as it covers all drops.
+    """
     lake_path = lake_path or scratch_lake(spark, "model-metrics")
     last = run_stamp(spark, landing_dir)[0]
     earlier = last - dt.timedelta(days=1)
-    model_results(spark, landing_dir, earlier, lake_path)
-    model_results(spark, landing_dir, last, lake_path)
+    prof = profile(spark, landing_dir)
+    model_results(spark, landing_dir, earlier, lake_path, prof)
+    model_results(spark, landing_dir, last, lake_path, prof)
     return metric_lookup(spark.read.parquet(f"{lake_path}/model_metrics"))
 
 

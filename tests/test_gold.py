@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.customers import customer_profile
 from orderlake.plans import customers, gold, history, models, sales
-from orderlake.plans.common import build_silver, written_silver
+from orderlake.plans.common import build_silver, profile, written_silver
 from tests.compare import data_dir, diff_rows
 
 
@@ -119,3 +119,12 @@ def test_metric_lookup_reads_the_latest_run(spark):
     metrics = spark.createDataFrame(rows, "model_name string, metric_name string, metric_value double, run_date string")
     found = {r.metric: (r.metric_value, r.display_value) for r in gold.metric_lookup(metrics).collect()}
     assert found == {"r_squared": (0.87654, 0.877), "auc": (None, None), "rmse": (None, None)}
+
+
+@pytest.mark.parametrize("job", [gold.latest_model_metrics])
+def test_a_job_builds_the_customer_profile_once(spark, silver_lake, tmp_path, monkeypatch, job):
+    built = []
+    for plans in (gold, models):
+        monkeypatch.setattr(plans, "profile", lambda *args: built.append(args) or profile(*args))
+    assert job(spark, silver_lake, lake_path=str(tmp_path)).count()
+    assert len(built) == 1
