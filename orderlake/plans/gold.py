@@ -63,7 +63,7 @@ def customer_analytics_job(
     folder = written_silver(spark, landing_dir, lake_path)
     s = silver(spark, folder)
     prof = profile(spark, folder)
-    coefficients, metrics = model_plans.model_tables(spark, folder, run_date)
+    coefficients, metrics = model_plans.model_tables(spark, folder, run_date, prof)
     paths = {name: f"{lake_path}/{name}" for name in (
         "kpi_country", "kpi_monthly", "customer_anomalies", "top_countries", "histogram", "log_histogram",
         "correlation", "model_coefficients", "model_metrics",
@@ -302,7 +302,8 @@ def gold_publish(
     folder = written_silver(spark, landing_dir, lake_path)
     s = silver(spark, folder)
     sales = sales_ops.seller_daily_sales(s.orders)
-    coefficients, metrics = model_plans.model_tables(spark, folder, run_date)
+    prof = profile(spark, folder)
+    coefficients, metrics = model_plans.model_tables(spark, folder, run_date, prof)
     results = {
         "revenue_analysis": sales_ops.daily_revenue(s.orders),
         "seller_analysis": sales_ops.seller_daily_rank(sales, s.sellers),
@@ -311,7 +312,7 @@ def gold_publish(
         "regression_results": stat_ops.simple_regression(s.orders, run_date),
         "kpi_country": cust_ops.kpi_country_by_seller(s.orders, s.sellers, run_date),
         "kpi_monthly": cust_ops.kpi_monthly(s.orders, run_date),
-        "customer_anomalies": cust_ops.customer_anomalies(profile(spark, folder), run_ts),
+        "customer_anomalies": cust_ops.customer_anomalies(prof, run_ts),
         "model_coefficients": coefficients,
         "model_metrics": metrics,
     }

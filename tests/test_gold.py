@@ -121,7 +121,7 @@ def test_metric_lookup_reads_the_latest_run(spark):
     assert found == {"r_squared": (0.87654, 0.877), "auc": (None, None), "rmse": (None, None)}
 
 
-@pytest.mark.parametrize("job", [gold.latest_model_metrics])
+@pytest.mark.parametrize("job", [gold.latest_model_metrics, gold.customer_analytics_job])
 def test_a_job_builds_the_customer_profile_once(spark, silver_lake, tmp_path, monkeypatch, job):
     built = []
     for plans in (gold, models):
